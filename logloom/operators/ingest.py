@@ -40,7 +40,7 @@ def _materialize(df: DataFrame, keep: list[str], fields: dict) -> DataFrame:
 
 def _with_fields(raw_logs: DataFrame) -> DataFrame:
     """Lines with their parsed fields, ``ip_number`` and reject ``reason`` as columns."""
-    split = _materialize(raw_logs, ["day", "value"], {"_parts": logline.split_fields(F.col("value"))})
+    split = _materialize(balanced(raw_logs), ["day", "value"], {"_parts": logline.split_fields(F.col("value"))})
     typed = logline.parsed_columns(F.col("_parts"))
     typed["ip_number"] = logline.ipv4_number(typed["ip"])
     typed["_matched"] = F.col("_parts").isNotNull()
@@ -71,6 +71,18 @@ def classified_lines(raw_logs: DataFrame) -> DataFrame:
     return _with_fields(raw_logs).drop("_matched")
 
 
+def hits_from_classified(lines: DataFrame, ip_ranges: DataFrame, broadcast: bool | None = None) -> DataFrame:
+    """Hits from :func:`classified_lines` output."""
+    ok = lines.where(F.col("reason").isNull() & (F.col("status_text") == "200")).select(
+        "day", "ip", "ts", "page", "referer", "ip_number")
+    located = geo.geolocate(ok, ip_ranges, "ip_number", broadcast=broadcast)
+    return located.select("day", "ip", "ts", "page", "referer", "country")
+
+
+def rejected_from_classified(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("reason").isNotNull()).select("day", F.col("value").alias("line"), "reason")
+
+
 def successful_ips(raw_logs: DataFrame) -> DataFrame:
     """Client address of every line whose beginning matches the grammar with status 200.
 
@@ -89,10 +101,7 @@ def hits(raw_logs: DataFrame, ip_ranges: DataFrame, broadcast: bool | None = Non
     Columns: day, ip, ts, page, referer, country.  The status filter runs
     before the lookup, so only hits reach the join.
     """
-    f = _with_fields(raw_logs)
-    ok = f.where(F.col("reason").isNull() & (F.col("status_text") == "200")).select("day", "ip", "ts", "page", "referer", "ip_number")
-    located = geo.geolocate(ok, ip_ranges, "ip_number", broadcast=broadcast)
-    return located.select("day", "ip", "ts", "page", "referer", "country")
+    return hits_from_classified(_with_fields(raw_logs), ip_ranges, broadcast)
 
 
 def in_day_range(df: DataFrame, start=None, end=None) -> DataFrame:

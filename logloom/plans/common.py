@@ -27,7 +27,7 @@ class Inputs:
 
     @cached_property
     def raw(self) -> DataFrame:
-        return ingest.balanced(tables.access_log(self.spark, self.data_dir))
+        return tables.access_log(self.spark, self.data_dir)
 
     @cached_property
     def ranges(self) -> DataFrame:
