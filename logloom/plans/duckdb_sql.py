@@ -79,7 +79,7 @@ sessions AS (
 )"""
 
 # User days: first referer (earliest ts, ties by greatest referer) and signup flag.
-USER_DAYS_CTE = HITS_CTE + r""",
+USER_DAYS_BODY = r"""
 user_days AS (
   SELECT day, ip,
          max(referer) FILTER (WHERE ts = min_ts) AS first_referer,
@@ -87,6 +87,7 @@ user_days AS (
   FROM (SELECT *, min(ts) OVER (PARTITION BY day, ip) AS min_ts FROM hits)
   GROUP BY day, ip
 )"""
+USER_DAYS_CTE = HITS_CTE + "," + USER_DAYS_BODY
 
 # Report days: every date from the first to the last log day.
 SPINE_CTE = r"""

@@ -46,7 +46,7 @@ def lifecycle_metrics_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
-_LIFECYCLE_CTES = with_ctes(USER_DAYS_CTE, SPINE_CTE, r"""
+LIFECYCLE_BODY = r"""
 pairs AS (
   SELECT s.day AS d, u.ip, u.day, u.first_referer, u.signed_up
   FROM spine s JOIN user_days u ON u.day BETWEEN s.day - 15 AND s.day),
@@ -65,8 +65,8 @@ nbr AS (
 lists AS (
   SELECT day, ip, 'new' AS status FROM nbr WHERE prev IS NULL OR day - prev > 13
   UNION ALL
-  SELECT CAST(day + 13 AS DATE), ip, 'lost' FROM nbr WHERE nxt IS NULL OR nxt - day > 13)
-""")
+  SELECT CAST(day + 13 AS DATE), ip, 'lost' FROM nbr WHERE nxt IS NULL OR nxt - day > 13)"""
+_LIFECYCLE_CTES = with_ctes(USER_DAYS_CTE, SPINE_CTE, LIFECYCLE_BODY)
 
 LIFECYCLE_METRICS_DAILY_SQL = _LIFECYCLE_CTES + """
 SELECT s.day,

@@ -152,7 +152,7 @@ def like_streaks(spark: SparkSession, data_dir: str, n: int = likes.STREAK_DAYS)
     return likes.like_streaks(inp.hits, inp.spine, n)
 
 
-_STREAK_CTES = r"""
+STREAK_BODY = r"""
 lk AS (SELECT DISTINCT day, page, split_part(substr(page, 2), '?', 1) AS profile_id FROM hits
        WHERE regexp_matches(page, '^/id[0-9]+\?like=1')),
 sp AS (SELECT s.day, count(*) AS streak_pages FROM spine s JOIN (SELECT DISTINCT day, page FROM lk) a ON a.day = s.day
@@ -163,7 +163,7 @@ spr AS (SELECT s.day, count(*) AS streak_profiles FROM spine s
         WHERE EXISTS (SELECT 1 FROM lk b WHERE b.profile_id = a.profile_id AND b.day = s.day - 1)
           AND EXISTS (SELECT 1 FROM lk c WHERE c.profile_id = a.profile_id AND c.day = s.day - 2) GROUP BY s.day)"""
 
-LIKE_STREAKS_SQL = with_ctes(HITS_CTE, SPINE_CTE, _STREAK_CTES) + """
+LIKE_STREAKS_SQL = with_ctes(HITS_CTE, SPINE_CTE, STREAK_BODY) + """
 SELECT s.day, coalesce(streak_pages, 0) AS streak_pages, coalesce(streak_profiles, 0) AS streak_profiles
 FROM spine s LEFT JOIN sp USING (day) LEFT JOIN spr USING (day)
 """
@@ -190,7 +190,7 @@ def referer_streak_metrics_daily(spark: SparkSession, data_dir: str) -> DataFram
     return families.read_family(spark, inp.store(), families.REFERER_STREAK)
 
 
-REFERER_STREAK_METRICS_DAILY_SQL = with_ctes(SESSIONS_CTE, SPINE_CTE, _STREAK_CTES, r"""
+REFERER_STREAK_METRICS_DAILY_SQL = with_ctes(SESSIONS_CTE, SPINE_CTE, STREAK_BODY, r"""
 refs AS (SELECT day, map(list(entry_referer ORDER BY entry_referer), list(n ORDER BY entry_referer)) AS m
          FROM (SELECT day, entry_referer, count(*) AS n FROM sessions GROUP BY ALL) GROUP BY day)
 """) + """
@@ -198,3 +198,4 @@ SELECT s.day, coalesce(refs.m, MAP {}::MAP(VARCHAR, BIGINT)) AS session_referers
        coalesce(streak_pages, 0) AS profile_liked_three_days
 FROM spine s LEFT JOIN refs USING (day) LEFT JOIN sp USING (day)
 """
+
