@@ -43,7 +43,7 @@ def query_pairs(query: Column) -> Column:
 
 def param(pairs: Column, key: str) -> Column:
     """First value of a key, or null when the key is absent."""
-    return F.element_at(F.filter(pairs, lambda kv: kv.getField("k") == key), 1).getField("v")
+    return F.try_element_at(F.filter(pairs, lambda kv: kv.getField("k") == key), F.lit(1)).getField("v")
 
 
 def parse_date(text: Column) -> Column:
@@ -54,7 +54,7 @@ def parse_date(text: Column) -> Column:
     nums = F.transform(parts, lambda p: p.try_cast("bigint"))
 
     def at(i):
-        return F.element_at(nums, i)
+        return F.try_element_at(nums, F.lit(i))
 
     ok = numeric & n.between(3, 7) & F.forall(nums, lambda x: x.isNotNull())
     ok = ok & at(1).between(1, 9999) & at(2).between(1, 12) & at(3).between(1, 31)
