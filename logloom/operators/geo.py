@@ -72,8 +72,9 @@ def geolocate(df: DataFrame, ip_ranges: DataFrame, number_col: str = "ip_number"
     )
     if broadcast is None:
         broadcast = ip_ranges.count() <= BROADCAST_MAX_RANGES
-    if broadcast:
-        ranges = F.broadcast(ranges)
+    # Above the bound the join shuffles both sides on the bucket (sort-merge);
+    # AQE's skew handling splits buckets that hot addresses overload.
+    ranges = F.broadcast(ranges) if broadcast else ranges.hint("merge")
     num = F.col(number_col)
     keyed = df.withColumn("_g_key", F.shiftright(num, BUCKET_BITS))
     cond = (
