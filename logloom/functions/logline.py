@@ -55,13 +55,32 @@ _REWRITE = _SEP.join(f"${i}" for i in range(1, 11))
 
 
 def split_fields(line: Column) -> Column:
-    """All ten fields of a well-formed line as an array, from a single regex pass; null otherwise."""
-    parts = F.split(F.regexp_replace(line, _REWRITE_PATTERN, _REWRITE), _SEP, -1)
-    return F.when(F.get(parts, 0) != "", parts)
+    """The ten fields of a line joined by a separator, from one regex pass.
 
+    Read single fields with :func:`part`; :func:`matched` tells whether the
+    line was well-formed (otherwise every field is empty).
+    """
+    return F.regexp_replace(line, _REWRITE_PATTERN, _REWRITE)
+
+
+def field_array(joined: Column) -> Column:
+    """All fields of :func:`split_fields` output as an array (one split per line)."""
+    return F.split(joined, _SEP, -1)
+
+
+def element(fields: Column, name: str) -> Column:
+    """One field of :func:`field_array` output."""
+    return F.get(fields, GROUP[name] - 1)
 
-def part(parts: Column, name: str) -> Column:
-    return F.get(parts, GROUP[name] - 1)
+
+def matched(joined: Column) -> Column:
+    """Whether :func:`split_fields` found a well-formed line (its IP field is never empty)."""
+    return part(joined, "ip") != ""
+
+
+def part(joined: Column, name: str) -> Column:
+    """One field of :func:`split_fields` output (a literal, not regex, split)."""
+    return F.split_part(joined, F.lit(_SEP), F.lit(GROUP[name]))
 
 
 def wall_clock_seconds(time_text: Column) -> Column:
@@ -80,26 +99,26 @@ def ipv4_number(ip: Column) -> Column:
     # The IP field holds only digits, dots and colons, so an octet without a
     # colon that casts to a number is a run of digits.
     octets = F.split(ip, r"\.", -1)
-    valid = (F.size(octets) == 4) & ~ip.contains(":") & F.forall(
-        octets, lambda o: F.coalesce(o.try_cast("bigint") <= 255, F.lit(False))
-    )
     o = [F.get(octets, i).try_cast("bigint") for i in range(4)]
+    valid = (F.size(octets) == 4) & ~ip.contains(":")
+    for x in o:
+        valid = valid & F.coalesce(x <= 255, F.lit(False))
     number = F.shiftleft(o[0], 24) + F.shiftleft(o[1], 16) + F.shiftleft(o[2], 8) + o[3]
     return F.when(valid, number)
 
 
-def parsed_columns(parts: Column) -> dict[str, Column]:
-    """Typed fields from :func:`split_fields` (null where the line did not match)."""
+def typed_columns(text: dict[str, Column]) -> dict[str, Column]:
+    """Typed request fields from the text fields (meaningful only where the line matched)."""
     return {
-        "ip": part(parts, "ip"),
-        "ts": wall_clock_seconds(part(parts, "time")),
-        "method": part(parts, "method"),
-        "page": strip(part(parts, "page")),
-        "status_text": part(parts, "status"),
-        "status": part(parts, "status").try_cast("int"),
-        "bytes": part(parts, "bytes").try_cast("bigint"),
-        "referer": blank_to_dash(part(parts, "referer")),
-        "user_agent": part(parts, "agent"),
+        "ip": text["ip"],
+        "ts": wall_clock_seconds(text["time"]),
+        "method": text["method"],
+        "page": strip(text["page"]),
+        "status_text": text["status"],
+        "status": text["status"].try_cast("int"),
+        "bytes": text["bytes"].try_cast("bigint"),
+        "referer": blank_to_dash(text["referer"]),
+        "user_agent": text["agent"],
     }
 
 

@@ -39,12 +39,20 @@ def _materialize(df: DataFrame, keep: list[str], fields: dict) -> DataFrame:
 
 
 def _with_fields(raw_logs: DataFrame) -> DataFrame:
-    """Lines with their parsed fields, ``ip_number`` and reject ``reason`` as columns."""
-    split = _materialize(balanced(raw_logs), ["day", "value"], {"_parts": logline.split_fields(F.col("value"))})
-    typed = logline.parsed_columns(F.col("_parts"))
-    typed["ip_number"] = logline.ipv4_number(typed["ip"])
-    typed["_matched"] = F.col("_parts").isNotNull()
-    f = _materialize(split, ["day", "value"], typed)
+    """Lines with their parsed fields, ``ip_number`` and reject ``reason`` as columns.
+
+    Three barrier stages, each evaluated once per line: the regex rewrite,
+    the split into text fields, and the typed values.
+    """
+    joined = _materialize(balanced(raw_logs), ["day", "value"], {"_joined": logline.split_fields(F.col("value"))})
+    j = F.col("_joined")
+    texts = _materialize(joined, ["day", "value"], {"_fields": logline.field_array(j)})
+    fields = F.col("_fields")
+    typed = logline.typed_columns({n: logline.element(fields, n) for n in
+                                   ("ip", "time", "method", "page", "status", "bytes", "referer", "agent")})
+    typed["ip_number"] = logline.ipv4_number(logline.element(fields, "ip"))
+    typed["_matched"] = logline.element(fields, "ip") != ""
+    f = _materialize(texts, ["day", "value"], typed)
     return f.withColumn("reason", logline.reject_reason(F.col("_matched"), F.col("ts"), F.col("ip_number")))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions.dates import date_range
 from logloom.operators import ingest, lifecycle, profiles, sessions
+from logloom.plans import layers
 from logloom.session import store_root
 from logloom.sources import tables
 
@@ -17,8 +18,9 @@ from logloom.sources import tables
 class Inputs:
     """The input tables of one data folder and the standard derived tables.
 
-    Derived tables are lazy plans over the raw tables (nothing is cached),
-    so each job's plan reads only the columns and days it needs.
+    Hits, user days and sessions come from the stored layers (see
+    :mod:`logloom.plans.layers`), built for the days that lack them on first
+    use; requests and visits are lazy plans over them.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -41,8 +43,21 @@ class Inputs:
     def api_requests(self) -> DataFrame:
         return tables.report_requests(self.spark, self.data_dir)
 
+    @cached_property
+    def root(self) -> str:
+        return self.store()
+
     @cached_property
     def hits(self) -> DataFrame:
+        """Stored hits of every log day."""
+        if self.span is None:
+            return self.parsed_hits
+        layers.ensure_hits(self.spark, self.root, self.raw, self.ranges, *self.span)
+        return layers.read_hits(self.spark, self.root)
+
+    @cached_property
+    def parsed_hits(self) -> DataFrame:
+        """Hits parsed straight from the raw lines (not stored)."""
         return ingest.hits(self.raw, self.ranges)
 
     @cached_property
@@ -51,11 +66,21 @@ class Inputs:
 
     @cached_property
     def sessions(self) -> DataFrame:
-        return sessions.sessions(self.hits)
+        """Stored sessions of every log day."""
+        if self.span is None:
+            return sessions.sessions(self.parsed_hits)
+        self.hits
+        layers.ensure_sessions(self.spark, self.root, *self.span)
+        return layers.read_sessions(self.spark, self.root)
 
     @cached_property
     def user_days(self) -> DataFrame:
-        return lifecycle.user_days(self.hits)
+        """Stored user days of every log day."""
+        if self.span is None:
+            return lifecycle.user_days(self.parsed_hits)
+        self.hits
+        layers.ensure_user_days(self.spark, self.root, *self.span)
+        return layers.read_user_days(self.spark, self.root)
 
     @cached_property
     def visits(self) -> DataFrame:

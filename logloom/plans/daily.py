@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from logloom import schemas
 from logloom.functions.dates import ts_day
 from logloom.operators import lifecycle, likes, reports, sessions, traffic
-from logloom.plans import families, ingest as ingest_plan
+from logloom.plans import families, layers
 from logloom.plans.common import Inputs
 from logloom.plans.duckdb_sql import REQUESTS_CTE, SESSIONS_CTE, SPINE_CTE, USER_DAYS_BODY, with_ctes
-from logloom.plans.lifecycle import LIFECYCLE_BODY, user_days_path
+from logloom.plans.lifecycle import LIFECYCLE_BODY
 from logloom.plans.profiles import (
     PROFILE_METRICS_DAILY_SQL, STREAK_BODY, profile_results, profile_results_path,
 )
@@ -37,10 +37,6 @@ HISTORY_DAYS = 15      # conversion looks back 15 days (lost users 13, streaks 2
 LIKER_DAYS = 4         # last likers look back 4 days
 
 
-def _dates(start: dt.date, end: dt.date) -> list[dt.date]:
-    return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
-
-
 def _days_df(spark: SparkSession, days) -> DataFrame:
     return spark.createDataFrame([(d,) for d in sorted(days)], "day date")
 
@@ -49,16 +45,6 @@ def metrics_path(root: str) -> str:
     return f"{root}/daily_metrics"
 
 
-def ensure_user_days(inp: Inputs, start: dt.date, end: dt.date, force=()) -> None:
-    """Store the user days of [start, end] that are missing (and those in ``force``)."""
-    path = user_days_path(inp.store())
-    have = set(store.stored_days(inp.spark, path))
-    todo = sorted({d for d in _dates(start, end) if d not in have} | set(force))
-    if todo:
-        hits = ingest_plan.stored_hits(inp, todo[0], todo[-1]).where(F.col("day").isin(todo))
-        store.write_days(lifecycle.user_days(hits), path, todo)
-
-
 def compute_families(inp: Inputs, days: list[dt.date]) -> None:
     """Compute and store the four metric families for the given report days."""
     if not days:
@@ -66,13 +52,13 @@ def compute_families(inp: Inputs, days: list[dt.date]) -> None:
     spark, root = inp.spark, inp.store()
     lo, hi = days[0], days[-1]
     day_set = _days_df(spark, days)
-    hits = ingest_plan.stored_hits(inp, lo, hi).join(F.broadcast(day_set), "day", "left_semi")
-    sess = sessions.sessions(hits)
+    hits = layers.read_hits(inp.spark, inp.root, lo, hi).join(F.broadcast(day_set), "day", "left_semi")
+    sess = layers.read_sessions(inp.spark, inp.root, lo, hi).join(F.broadcast(day_set), "day", "left_semi")
     families.write_family(traffic.base_metrics(hits, sess), root, families.BASE, days)
     families.write_family(traffic.top_pages(hits), root, families.TOP_PAGES, days)
-    ud = store.read_days(spark, user_days_path(root), schemas.USER_DAYS, lo - dt.timedelta(days=HISTORY_DAYS), hi)
+    ud = layers.read_user_days(spark, root, lo - dt.timedelta(days=HISTORY_DAYS), hi)
     families.write_family(lifecycle.lifecycle_metrics(ud, day_set), root, families.LIFECYCLE, days)
-    streak_hits = ingest_plan.stored_hits(inp, lo - dt.timedelta(days=likes.STREAK_DAYS - 1), hi)
+    streak_hits = layers.read_hits(inp.spark, inp.root, lo - dt.timedelta(days=likes.STREAK_DAYS - 1), hi)
     refs = traffic.session_referers(sess).groupBy("day").agg(
         F.map_from_entries(F.collect_list(F.struct("entry_referer", "sessions"))).alias("session_referers"))
     streak = likes.like_streaks(streak_hits, day_set).select(
@@ -93,10 +79,11 @@ def run_days(inp: Inputs, start: dt.date, end: dt.date, force=()) -> DataFrame:
     hist_lo = max(first, start - dt.timedelta(days=HISTORY_DAYS))
     hist_hi = min(last, end)
     if hist_lo <= hist_hi:
-        ingest_plan.ensure_ingested(inp, hist_lo, hist_hi)
-        ensure_user_days(inp, hist_lo, hist_hi)
+        layers.ensure_hits(spark, root, inp.raw, inp.ranges, hist_lo, hist_hi)
+        layers.ensure_user_days(spark, root, hist_lo, hist_hi)
+        layers.ensure_sessions(spark, root, max(first, start), hist_hi)
     done = _complete_days(inp)
-    pending = sorted({d for d in _dates(start, end) if d not in done} | set(force))
+    pending = sorted({d for d in layers.dates(start, end) if d not in done} | set(force))
     compute_families(inp, pending)
     spine = _days_df(spark, pending) if pending else None
     if spine is not None:
@@ -166,14 +153,15 @@ def late_data_recompute(spark: SparkSession, data_dir: str, changed_days=None) -
     changed = sorted(d for d in set(changed_days) if first <= d <= last)
     if not changed:
         return spark.createDataFrame([], schemas.DAILY_METRICS)
-    ingest_plan.ingest_days(inp, changed)
-    ensure_user_days(inp, changed[0], changed[-1], force=changed)
+    layers.ingest_days(spark, inp.root, inp.raw, inp.ranges, changed)
+    layers.ensure_user_days(spark, inp.root, changed[0], changed[-1], force=changed)
+    layers.ensure_sessions(spark, inp.root, changed[0], changed[-1], force=changed)
     affected = sorted({d + dt.timedelta(days=k) for d in changed for k in range(HISTORY_DAYS + 1)
                        if d + dt.timedelta(days=k) <= last})
     out = run_days(inp, affected[0], affected[-1], force=affected)
     profile_days = sorted({d + dt.timedelta(days=k) for d in changed for k in range(LIKER_DAYS + 1)
                            if d + dt.timedelta(days=k) <= last})
-    hits = ingest_plan.stored_hits(inp, profile_days[0] - dt.timedelta(days=LIKER_DAYS), profile_days[-1])
+    hits = layers.read_hits(inp.spark, inp.root, profile_days[0] - dt.timedelta(days=LIKER_DAYS), profile_days[-1])
     day_set = _days_df(spark, profile_days)
     results = profile_results(hits, day_set).join(F.broadcast(day_set), "day", "left_semi")
     store.export_json(results, profile_results_path(inp.store()), profile_days)
@@ -206,11 +194,9 @@ def stored_profile_results(inp: Inputs) -> DataFrame:
     """Stored per-day profile results, exporting the days not stored yet."""
     path = profile_results_path(inp.store())
     have = set(store.stored_days(inp.spark, path))
-    missing = [d for d in _dates(*inp.span) if d not in have]
+    missing = [d for d in layers.dates(*inp.span) if d not in have]
     if missing:
-        hits = ingest_plan.stored_hits(inp, missing[0] - dt.timedelta(days=LIKER_DAYS), missing[-1]) \
-            if set(store.stored_days(inp.spark, ingest_plan.hits_path(inp.store()))) >= set(_dates(*inp.span)) \
-            else inp.hits
+        hits = inp.hits
         day_set = _days_df(inp.spark, missing)
         store.export_json(profile_results(hits, day_set).join(F.broadcast(day_set), "day", "left_semi"), path, missing)
     return store.read_days(inp.spark, path, schemas.PROFILE_RESULTS, fmt="json")
@@ -269,17 +255,17 @@ def lifecycle_state_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.createDataFrame([], STATE_SCHEMA)
     first, last = inp.span
     root = inp.store()
-    ingest_plan.ensure_ingested(inp, first, last)
-    ensure_user_days(inp, first, last)
+    layers.ensure_hits(spark, root, inp.raw, inp.ranges, first, last)
+    layers.ensure_user_days(spark, root, first, last)
     path = state_path(root)
     done = [d for d in _snapshots(spark, path) if first <= d <= last]
     state_day = done[-1] if done else None
-    for d in _dates(first, last):
+    for d in layers.dates(first, last):
         if state_day is not None and d <= state_day:
             continue
         prev = (spark.read.schema(STATE_SCHEMA).parquet(f"{path}/after={state_day.isoformat()}")
                 if state_day is not None else spark.createDataFrame([], STATE_SCHEMA))
-        today = store.read_days(spark, user_days_path(root), schemas.USER_DAYS, d, d)
+        today = layers.read_user_days(spark, root, d, d)
         lifecycle.merge_state(prev, today).write.mode("overwrite").parquet(f"{path}/after={d.isoformat()}")
         state_day = d
     return spark.read.schema(STATE_SCHEMA).parquet(f"{path}/after={last.isoformat()}")

@@ -2,69 +2,22 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom import schemas
 from logloom.functions import logline
 from logloom.operators import geo, ingest, traffic
+from logloom.plans import layers
 from logloom.plans.common import Inputs
 from logloom.plans.duckdb_sql import HITS_CTE, REQUESTS_CTE, with_ctes
-from logloom.sources import store
-
-DAYS_PER_BATCH = 7
-
-
-def hits_path(root: str) -> str:
-    return f"{root}/hits"
-
-
-def rejected_path(root: str) -> str:
-    return f"{root}/rejected"
-
-
-def _dates(start: dt.date, end: dt.date) -> list[dt.date]:
-    return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
-
-
-def ingest_days(inp: Inputs, days: list[dt.date], days_per_batch: int = DAYS_PER_BATCH) -> None:
-    """Parse, geolocate and store the hits and rejected lines of the given file days.
-
-    Days are processed in batches; each batch replaces exactly its days (a day
-    without hits becomes an empty partition), so a stopped run can resume
-    with the days not yet stored and a rerun leaves the same tables.
-    """
-    root = inp.store()
-    days = sorted(set(days))
-    for i in range(0, len(days), days_per_batch):
-        batch = days[i:i + days_per_batch]
-        raw = inp.raw.where(F.col("day").between(batch[0], batch[-1]))
-        # Parse once for both outputs; a lost cached block is recomputed from the scan.
-        lines = ingest.classified_lines(raw).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            store.write_days(ingest.hits_from_classified(lines, inp.ranges), hits_path(root), batch)
-            store.write_days(ingest.rejected_from_classified(lines), rejected_path(root), batch)
-        finally:
-            lines.unpersist()
-
-
-def ensure_ingested(inp: Inputs, start: dt.date, end: dt.date) -> None:
-    """Ingest the days of [start, end] whose hits are not stored yet."""
-    have = set(store.stored_days(inp.spark, hits_path(inp.store())))
-    missing = [d for d in _dates(start, end) if d not in have]
-    if missing:
-        ingest_days(inp, missing)
-
 
 def stored_hits(inp: Inputs, start=None, end=None) -> DataFrame:
-    return store.read_days(inp.spark, hits_path(inp.store()), schemas.HITS, start, end)
+    return layers.read_hits(inp.spark, inp.root, start, end)
 
 
 def ingest_access_logs(spark: SparkSession, data_dir: str, start=None, end=None,
-                       days_per_batch: int = DAYS_PER_BATCH) -> DataFrame:
+                       days_per_batch: int = layers.DAYS_PER_BATCH) -> DataFrame:
     """Turn raw lines into stored, geolocated hits (and stored rejected lines) per file day.
 
     Returns the stored hits of the processed days.
@@ -74,7 +27,7 @@ def ingest_access_logs(spark: SparkSession, data_dir: str, start=None, end=None,
         return spark.createDataFrame([], schemas.HITS)
     start = start or inp.span[0]
     end = end or inp.span[1]
-    ingest_days(inp, _dates(start, end), days_per_batch)
+    layers.ingest_days(spark, inp.root, inp.raw, inp.ranges, layers.dates(start, end), days_per_batch)
     return stored_hits(inp, start, end)
 
 

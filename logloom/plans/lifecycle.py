@@ -11,13 +11,9 @@ from logloom import schemas
 from logloom.functions import logline
 from logloom.operators import geo, lifecycle
 from logloom.plans import families
+from logloom.plans import layers
 from logloom.plans.common import Inputs
 from logloom.plans.duckdb_sql import SPINE_CTE, USER_DAYS_CTE, with_ctes
-from logloom.sources import store
-
-
-def user_days_path(root: str) -> str:
-    return f"{root}/user_days"
 
 
 def user_days_backlog(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
@@ -27,10 +23,9 @@ def user_days_backlog(spark: SparkSession, data_dir: str, start=None, end=None)
         return spark.createDataFrame([], schemas.USER_DAYS)
     start = start or inp.span[0]
     end = end or inp.span[1]
-    hits = inp.hits.where(F.col("day").between(start, end))
-    path = user_days_path(inp.store())
-    store.write_days(lifecycle.user_days(hits), path, [start + dt.timedelta(days=i) for i in range((end - start).days + 1)])
-    return store.read_days(spark, path, schemas.USER_DAYS, start, end)
+    layers.ensure_hits(spark, inp.root, inp.raw, inp.ranges, start, end)
+    layers.ensure_user_days(spark, inp.root, start, end, force=layers.dates(start, end))
+    return layers.read_user_days(spark, inp.root, start, end)
 
 
 USER_DAYS_BACKLOG_SQL = with_ctes(USER_DAYS_CTE) + """

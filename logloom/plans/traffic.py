@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from logloom import schemas
 from logloom.operators import ingest, sessions as sess_ops, traffic
-from logloom.plans import families
+from logloom.plans import families, layers
 from logloom.plans.common import Inputs
 from logloom.plans.duckdb_sql import HITS_CTE, SESSIONS_CTE, with_ctes
-from logloom.sources import store
 
 
 def _sliced(inp: Inputs, start, end) -> DataFrame:
@@ -21,7 +20,7 @@ def base_metrics_daily(spark: SparkSession, data_dir: str, start=None, end=None)
     """Hits, users, session length/time, bounce rate and users per country per day; stores the family."""
     inp = Inputs(spark, data_dir)
     hits = _sliced(inp, start, end)
-    result = traffic.base_metrics(hits, sess_ops.sessions(hits))
+    result = traffic.base_metrics(hits, ingest.in_day_range(inp.sessions, start, end))
     root = inp.store()
     families.write_family(result, root, families.BASE, inp.spine if start is None and end is None
                           else ingest.in_day_range(inp.spine, start, end))
@@ -65,10 +64,13 @@ SELECT day, list(page ORDER BY r) AS top_10_pages FROM rk WHERE r <= 10 GROUP BY
 def sessions(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """One row per visitor session; stores the sessions of the processed days."""
     inp = Inputs(spark, data_dir)
-    result = sess_ops.sessions(_sliced(inp, start, end))
-    path = f"{inp.store()}/sessions"
-    store.write_days(result, path, ingest.in_day_range(inp.spine, start, end))
-    return store.read_days(spark, path, schemas.SESSIONS, start, end)
+    if inp.span is None:
+        return spark.createDataFrame([], schemas.SESSIONS)
+    start = start or inp.span[0]
+    end = end or inp.span[1]
+    layers.ensure_hits(spark, inp.root, inp.raw, inp.ranges, start, end)
+    layers.ensure_sessions(spark, inp.root, start, end, force=layers.dates(start, end))
+    return layers.read_sessions(spark, inp.root, start, end)
 
 
 SESSIONS_SQL = with_ctes(SESSIONS_CTE) + """

@@ -7,9 +7,21 @@ import os
 
 from pyspark.sql import SparkSession
 
-# Bump when the layout or meaning of stored tables changes, so that a new
-# release never resumes from tables written by an older one.
-STORE_LAYOUT_VERSION = "v1"
+def _code_fingerprint() -> str:
+    """Hash of this package's sources: stores written by other code are never reused."""
+    h = hashlib.sha1()
+    base = os.path.dirname(os.path.abspath(__file__))
+    for folder, _, files in sorted(os.walk(base)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as f:
+                    h.update(name.encode() + f.read())
+    return h.hexdigest()[:10]
+
+
+# Stored tables are keyed by the code that wrote them, so a new release never
+# resumes from tables whose layout or meaning an older one defined.
+STORE_LAYOUT_VERSION = _code_fingerprint()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -19,12 +31,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     it, so every executor (and a restarted driver) sees them.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            root = None
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
