@@ -17,7 +17,7 @@ from logloom import schemas
 from logloom.operators import ingest, lifecycle, sessions
 from logloom.sources import store
 
-DAYS_PER_BATCH = 7
+DAYS_PER_BATCH = 12
 
 
 def hits_path(root: str) -> str:

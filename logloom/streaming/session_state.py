@@ -1,0 +1,64 @@
+"""Per-(day, ip) session state for the streaming sessionizer (runs inside Arrow-batched Python workers)."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+
+GAP_SECONDS = 1800
+
+
+def merge_seconds(state_ts, state_n, state_ref, new_rows: pd.DataFrame) -> pd.DataFrame:
+    """Per-second (ts, n, top_referer) after adding new hits to the stored seconds."""
+    parts = []
+    if state_ts:
+        parts.append(pd.DataFrame({"ts": state_ts, "n": state_n, "top_referer": state_ref}))
+    if len(new_rows):
+        parts.append(new_rows.groupby("ts", sort=False).agg(
+            n=("referer", "size"), top_referer=("referer", "max")).reset_index())
+    if not parts:
+        return pd.DataFrame({"ts": [], "n": [], "top_referer": []})
+    allsec = pd.concat(parts, ignore_index=True)
+    return allsec.groupby("ts", sort=True).agg(n=("n", "sum"), top_referer=("top_referer", "max")).reset_index()
+
+
+def sessions_of(seconds: pd.DataFrame, gap: int = GAP_SECONDS) -> pd.DataFrame:
+    """Sessions of one address-day from its sorted per-second rows."""
+    ts = seconds["ts"].to_numpy(dtype=np.int64)
+    starts = np.ones(len(ts), dtype=bool)
+    starts[1:] = np.diff(ts) > gap
+    sno = np.cumsum(starts)
+    df = seconds.assign(session_no=sno)
+    g = df.groupby("session_no", sort=True)
+    return pd.DataFrame({
+        "session_no": g["ts"].min().index.astype("int64"),
+        "start_ts": g["ts"].min().to_numpy(dtype=np.int64),
+        "end_ts": g["ts"].max().to_numpy(dtype=np.int64),
+        "n_hits": g["n"].sum().to_numpy(dtype=np.int64),
+        "entry_referer": g["top_referer"].first().to_numpy(),
+    })
+
+
+def sessionize_group(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Merge a micro-batch's hits of one (day, ip) into its state and emit all its sessions.
+
+    Emitted rows carry a version that grows with every update of the key;
+    the latest version holds the key's current sessions.
+    """
+    day, ip = key
+    if state.exists:
+        s_ts, s_n, s_ref, version = state.get
+    else:
+        s_ts, s_n, s_ref, version = [], [], [], 0
+    new_rows = pd.concat(list(batches), ignore_index=True)
+    seconds = merge_seconds(list(s_ts), list(s_n), list(s_ref), new_rows[["ts", "referer"]])
+    version = int(version) + 1
+    state.update((seconds["ts"].astype("int64").tolist(), seconds["n"].astype("int64").tolist(),
+                  seconds["top_referer"].tolist(), version))
+    out = sessions_of(seconds)
+    out.insert(0, "ip", ip)
+    out.insert(0, "day", day)
+    out["version"] = version
+    yield out
