@@ -85,9 +85,12 @@ def run_days(inp: Inputs, start: dt.date, end: dt.date, force=()) -> DataFrame:
     done = _complete_days(inp)
     pending = sorted({d for d in layers.dates(start, end) if d not in done} | set(force))
     compute_families(inp, pending)
-    spine = _days_df(spark, pending) if pending else None
-    if spine is not None:
-        store.write_days(families.merged(spark, root, spine, pending[0], pending[-1]), metrics_path(root), pending)
+    # Merge every day whose families changed or whose merged row is missing.
+    merged_days = set(store.stored_days(spark, metrics_path(root)))
+    to_merge = sorted(set(pending) | {d for d in layers.dates(start, end) if d not in merged_days})
+    if to_merge:
+        spine = _days_df(spark, to_merge)
+        store.write_days(families.merged(spark, root, spine, to_merge[0], to_merge[-1]), metrics_path(root), to_merge)
     return store.read_days(spark, metrics_path(root), schemas.DAILY_METRICS, start, end)
 
 

@@ -49,12 +49,11 @@ def test_result_does_not_depend_on_shuffle_partitions(spark, inp):
 
 
 def test_geolocation_is_a_hash_join_and_scan_is_pruned(inp):
-    text = plan_text(inp.hits)
+    text = plan_text(inp.parsed_hits)
     assert "BroadcastHashJoin" in text
     assert "NestedLoopJoin" not in text
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
-    assert "ReadSchema: struct<day:date,value:string>" in inp.hits._jdf.queryExecution().executedPlan().treeString() \
-        or "struct<day:date,value:string>" in text
+    assert "ReadSchema: struct<day:date,value:string>" in text
 
 
 def test_large_range_tables_are_not_broadcast(spark, inp):
@@ -63,11 +62,16 @@ def test_large_range_tables_are_not_broadcast(spark, inp):
     assert "BroadcastHashJoin" not in text and "NestedLoopJoin" not in text
 
 
-def test_day_filter_reaches_the_scan(inp):
-    df = inp.hits.where(F.col("day") == F.lit("2030-10-05").cast("date"))
-    assert "PushedFilters: [IsNotNull(day), EqualTo(day,2030-10-05)]" in \
-        df._jdf.queryExecution().executedPlan().toString().replace("\n", " ") or \
-        "EqualTo(day" in df._jdf.queryExecution().toString()
+def test_day_filters_prune_stored_partitions(inp):
+    df = inp.hits.where(F.col("day") == F.lit("2030-10-05").cast("date")).select("ip")
+    text = plan_text(df)
+    assert "PartitionFilters: [isnotnull(day" in text and "2030-10-05" in text
+    assert "ReadSchema: struct<ip:string,_marker:boolean>" in text
+
+
+def test_day_filters_reach_the_raw_scan(inp):
+    text = plan_text(inp.raw.where(F.col("day") == F.lit("2030-10-05").cast("date")))
+    assert "PushedFilters: [IsNotNull(day), EqualTo(day,2030-10-05)]" in text
 
 
 def test_approx_daily_users_within_five_percent(spark, inp):
