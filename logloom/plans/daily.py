@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from logloom import schemas
 from logloom.functions.dates import ts_day
-from logloom.operators import lifecycle, likes, reports, sessions, traffic
+from logloom.operators import lifecycle, likes, reports, traffic
 from logloom.plans import families, layers
 from logloom.plans.common import Inputs
 from logloom.plans.duckdb_sql import REQUESTS_CTE, SESSIONS_CTE, SPINE_CTE, USER_DAYS_BODY, with_ctes

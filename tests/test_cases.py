@@ -6,7 +6,6 @@ pages and referers).
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from logloom.operators import ingest, lifecycle, likes, profiles, sessions, traffic
 

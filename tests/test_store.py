@@ -71,7 +71,10 @@ def test_counters_period_totals_and_upsert(spark):
               str((start + dt.timedelta(days=i)).day)) for i in range(60)]
     df = spark.createDataFrame(cells, schemas.COUNTER_CELLS)
     cur = counters.current_counters(df)
-    total = lambda *a: counters.total(cur, *a).collect()[0].total
+
+    def total(*period):
+        return counters.total(cur, *period).collect()[0].total
+
     assert (total(2024, 1), total(2024, 2), total(2024)) == (496, 435, 931)
     assert total(2024, 2, 29) == 29
     assert total(2023) == 0
