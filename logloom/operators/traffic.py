@@ -84,12 +84,36 @@ def top_pages(hits: DataFrame, k: int = 10, keys: tuple[str, ...] = ("day",),
     )
 
 
+def row_number_by_sort(df: DataFrame, key: str, order: list, name: str = "rank") -> DataFrame:
+    """1-based position of each row within its ``key`` under ``order``, without a per-key window.
+
+    A window partitioned by ``key`` sorts each key's rows in one task, and one
+    day's distinct pages are unbounded.  Instead the rows are range-sorted by
+    (key, order) across all tasks, each row takes its position inside its
+    task's sorted run (``monotonically_increasing_id`` keeps the task number
+    in its upper bits), and a small per-(task, key) table of run lengths
+    turns local positions into global ones.
+    """
+    local_bits = 33
+    sorted_df = df.orderBy(F.col(key), *order).withColumn("_id", F.monotonically_increasing_id())
+    sorted_df = sorted_df.withColumns({
+        "_task": F.shiftright("_id", local_bits),
+        "_pos": F.col("_id").bitwiseAND(F.lit((1 << local_bits) - 1)),
+    })
+    runs = sorted_df.groupBy(key, "_task").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(key).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    # One row per (task, key) run: bounded by tasks x keys, small enough to broadcast.
+    return sorted_df.join(F.broadcast(runs.select(key, "_task", "_first", "_offset")), [key, "_task"]).withColumn(
+        name, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("bigint")
+    ).drop("_id", "_task", "_pos", "_first", "_offset")
+
+
 def page_daily_stats(hits: DataFrame) -> DataFrame:
     """Hits, users and rank of every page per day (ranks 1..10 are the top pages)."""
     stats = page_counts(hits, "day")
-    return ranked(stats, ["day"], [F.desc("hits"), F.asc("page")]).select(
-        "day", "page", "hits", "users", F.col("rank").cast("bigint").alias("rank")
-    )
+    return row_number_by_sort(stats, "day", [F.desc("hits"), F.asc("page")]).select(
+        "day", "page", "hits", "users", "rank")
 
 
 def hourly_site_traffic(hits: DataFrame, sessions_df: DataFrame) -> DataFrame:
