@@ -52,9 +52,18 @@ class Inputs:
         """Stored hits of every log day."""
         if self.span is None:
             return self.parsed_hits
-        layers.ensure_hits(self.spark, self.root, self.raw, self.ranges, *self.span)
+        layers.ensure_hits(self.spark, self.root, self.raw, self.ranges, *self.span,
+                           days_per_batch=self.batch_days)
         return layers.read_hits(self.spark, self.root)
 
+    @cached_property
+    def batch_days(self) -> int:
+        """Days per ingest batch, from the size of the raw log."""
+        if self.span is None:
+            return layers.DAYS_PER_BATCH
+        n = (self.span[1] - self.span[0]).days + 1
+        return layers.batch_days_for(self.spark, f"{self.data_dir.rstrip('/')}/access_log.parquet", n)
+
     @cached_property
     def parsed_hits(self) -> DataFrame:
         """Hits parsed straight from the raw lines (not stored)."""

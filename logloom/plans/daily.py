@@ -79,7 +79,7 @@ def run_days(inp: Inputs, start: dt.date, end: dt.date, force=()) -> DataFrame:
     hist_lo = max(first, start - dt.timedelta(days=HISTORY_DAYS))
     hist_hi = min(last, end)
     if hist_lo <= hist_hi:
-        layers.ensure_hits(spark, root, inp.raw, inp.ranges, hist_lo, hist_hi)
+        layers.ensure_hits(spark, root, inp.raw, inp.ranges, hist_lo, hist_hi, days_per_batch=inp.batch_days)
         layers.ensure_user_days(spark, root, hist_lo, hist_hi)
         layers.ensure_sessions(spark, root, max(first, start), hist_hi)
     done = _complete_days(inp)
@@ -156,7 +156,7 @@ def late_data_recompute(spark: SparkSession, data_dir: str, changed_days=None) -
     changed = sorted(d for d in set(changed_days) if first <= d <= last)
     if not changed:
         return spark.createDataFrame([], schemas.DAILY_METRICS)
-    layers.ingest_days(spark, inp.root, inp.raw, inp.ranges, changed)
+    layers.ingest_days(spark, inp.root, inp.raw, inp.ranges, changed, inp.batch_days)
     layers.ensure_user_days(spark, inp.root, changed[0], changed[-1], force=changed)
     layers.ensure_sessions(spark, inp.root, changed[0], changed[-1], force=changed)
     affected = sorted({d + dt.timedelta(days=k) for d in changed for k in range(HISTORY_DAYS + 1)
@@ -258,7 +258,7 @@ def lifecycle_state_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.createDataFrame([], STATE_SCHEMA)
     first, last = inp.span
     root = inp.store()
-    layers.ensure_hits(spark, root, inp.raw, inp.ranges, first, last)
+    layers.ensure_hits(spark, root, inp.raw, inp.ranges, first, last, days_per_batch=inp.batch_days)
     layers.ensure_user_days(spark, root, first, last)
     path = state_path(root)
     done = [d for d in _snapshots(spark, path) if first <= d <= last]

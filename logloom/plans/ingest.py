@@ -17,7 +17,7 @@ def stored_hits(inp: Inputs, start=None, end=None) -> DataFrame:
 
 
 def ingest_access_logs(spark: SparkSession, data_dir: str, start=None, end=None,
-                       days_per_batch: int = layers.DAYS_PER_BATCH) -> DataFrame:
+                       days_per_batch: int | None = None) -> DataFrame:
     """Turn raw lines into stored, geolocated hits (and stored rejected lines) per file day.
 
     Returns the stored hits of the processed days.
@@ -27,7 +27,8 @@ def ingest_access_logs(spark: SparkSession, data_dir: str, start=None, end=None,
         return spark.createDataFrame([], schemas.HITS)
     start = start or inp.span[0]
     end = end or inp.span[1]
-    layers.ingest_days(spark, inp.root, inp.raw, inp.ranges, layers.dates(start, end), days_per_batch)
+    layers.ingest_days(spark, inp.root, inp.raw, inp.ranges, layers.dates(start, end),
+                       days_per_batch or inp.batch_days)
     return stored_hits(inp, start, end)
 
 

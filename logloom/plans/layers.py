@@ -18,6 +18,20 @@ from logloom.operators import ingest, lifecycle, sessions
 from logloom.sources import store
 
 DAYS_PER_BATCH = 12
+# Ingest batches aim at this much raw input: small logs go in one batch, a
+# multi-terabyte day is a batch of its own (the unit a restart repeats).
+TARGET_BATCH_BYTES = 64 << 30
+
+
+def batch_days_for(spark: SparkSession, input_path: str, n_days: int) -> int:
+    """Days per ingest batch so that a batch holds about TARGET_BATCH_BYTES of input."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(input_path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p) or n_days <= 0:
+        return DAYS_PER_BATCH
+    per_day = max(1, fs.getContentSummary(p).getLength() // n_days)
+    return max(1, int(TARGET_BATCH_BYTES // per_day))
 
 
 def hits_path(root: str) -> str:
@@ -67,10 +81,10 @@ def ingest_days(spark: SparkSession, root: str, raw: DataFrame, ranges: DataFram
 
 
 def ensure_hits(spark: SparkSession, root: str, raw: DataFrame, ranges: DataFrame,
-                start: dt.date, end: dt.date, force=()) -> None:
+                start: dt.date, end: dt.date, force=(), days_per_batch: int = DAYS_PER_BATCH) -> None:
     todo = _missing(spark, hits_path(root), start, end, force)
     if todo:
-        ingest_days(spark, root, raw, ranges, todo)
+        ingest_days(spark, root, raw, ranges, todo, days_per_batch)
 
 
 def read_hits(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:

@@ -23,7 +23,7 @@ def user_days_backlog(spark: SparkSession, data_dir: str, start=None, end=None)
         return spark.createDataFrame([], schemas.USER_DAYS)
     start = start or inp.span[0]
     end = end or inp.span[1]
-    layers.ensure_hits(spark, inp.root, inp.raw, inp.ranges, start, end)
+    layers.ensure_hits(spark, inp.root, inp.raw, inp.ranges, start, end, days_per_batch=inp.batch_days)
     layers.ensure_user_days(spark, inp.root, start, end, force=layers.dates(start, end))
     return layers.read_user_days(spark, inp.root, start, end)
 

@@ -68,7 +68,7 @@ def sessions(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFr
         return spark.createDataFrame([], schemas.SESSIONS)
     start = start or inp.span[0]
     end = end or inp.span[1]
-    layers.ensure_hits(spark, inp.root, inp.raw, inp.ranges, start, end)
+    layers.ensure_hits(spark, inp.root, inp.raw, inp.ranges, start, end, days_per_batch=inp.batch_days)
     layers.ensure_sessions(spark, inp.root, start, end, force=layers.dates(start, end))
     return layers.read_sessions(spark, inp.root, start, end)
 
