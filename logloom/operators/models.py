@@ -61,7 +61,7 @@ def address_features(requests: DataFrame) -> DataFrame:
 
 
 def cluster_addresses(features: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """k-means over standardized address features; the cluster with the highest request rate is labelled 'crawler'.
+    """k-means over standardized address features; the cluster with the highest mean volume is labelled 'crawler'.
 
     Returns ip, cluster, is_crawler_cluster, requests and the feature columns.
     """
@@ -70,7 +70,7 @@ def cluster_addresses(features: DataFrame, k: int = 4, seed: int = 7) -> DataFra
     kmeans = KMeans(featuresCol="_features", predictionCol="cluster", k=k, seed=seed)
     model = Pipeline(stages=[assembler, scaler, kmeans]).fit(features)
     scored = model.transform(features).drop("_raw", "_features")
-    rate = scored.groupBy("cluster").agg(F.avg("requests_per_active_hour").alias("_rate"))
+    rate = scored.groupBy("cluster").agg(F.avg("log_requests").alias("_rate"))
     top = rate.withColumn("_r", F.row_number().over(Window.orderBy(F.desc("_rate")))).where(F.col("_r") == 1)
     return scored.join(F.broadcast(top.select("cluster", F.lit(True).alias("is_crawler_cluster"))), "cluster", "left") \
         .withColumn("is_crawler_cluster", F.coalesce("is_crawler_cluster", F.lit(False)))
