@@ -104,3 +104,18 @@ def total(counters: DataFrame, year: int, month: int | None = None, day: int | N
     lo, hi = period_bounds(year, month, day)
     return counters.where(F.col("day").between(F.lit(lo), F.lit(hi))).agg(
         F.coalesce(F.sum("value"), F.lit(0)).cast("bigint").alias("total"))
+
+
+def upsert_counters(counters_df: DataFrame, updates: DataFrame) -> DataFrame:
+    """Batch put of (day, value) rows into a (day, value) table: the update wins for its day."""
+    return counters_df.join(updates.select("day"), "day", "left_anti").unionByName(updates.select("day", "value"))
+
+
+def scan_counters(counters_df: DataFrame, year: int, month: int | None = None, day: int | None = None) -> DataFrame:
+    """Counters of a year, month or day in date order (same as :func:`scan`)."""
+    return scan(counters_df, year, month, day)
+
+
+def counter_total(counters_df: DataFrame, year: int, month: int | None = None, day: int | None = None) -> DataFrame:
+    """Sum over :func:`scan_counters`; 0 when there are none (same as :func:`total`)."""
+    return total(counters_df, year, month, day)

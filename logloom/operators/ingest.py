@@ -119,3 +119,8 @@ def in_day_range(df: DataFrame, start=None, end=None) -> DataFrame:
     if end is not None:
         df = df.where(F.col("day") <= F.lit(end))
     return df
+
+
+def successful_requests(requests: DataFrame) -> DataFrame:
+    """Requests with status exactly 200 (other 2xx and 3xx are not hits)."""
+    return requests.where(F.col("status") == 200)

@@ -214,3 +214,32 @@ def merge_state(state: DataFrame, ud_day: DataFrame) -> DataFrame:
         F.min("first_signup_day").alias("first_signup_day"),
         F.min_by("first_referer", "first_day").alias("first_referer"),
     )
+
+
+def new_users(ud: DataFrame, spine: DataFrame, lookback: int = LOOKBACK_DAYS) -> DataFrame:
+    """(day, new_users) for every spine day."""
+    nl = new_and_lost(ud, spine, lookback).where(F.col("status") == "new").groupBy("day").agg(
+        F.count(F.lit(1)).alias("new_users"))
+    return spine.select("day").join(nl, "day", "left").select(
+        "day", F.coalesce("new_users", F.lit(0)).cast("bigint").alias("new_users"))
+
+
+def lost_users(ud: DataFrame, spine: DataFrame, lookback: int = LOOKBACK_DAYS) -> DataFrame:
+    """(day, lost_users) for every spine day; each absence counts on one day only."""
+    nl = new_and_lost(ud, spine, lookback).where(F.col("status") == "lost").groupBy("day").agg(
+        F.count(F.lit(1)).alias("lost_users"))
+    return spine.select("day").join(nl, "day", "left").select(
+        "day", F.coalesce("lost_users", F.lit(0)).cast("bigint").alias("lost_users"))
+
+
+def signup_conversion(ud: DataFrame, spine: DataFrame, source: str = SOURCE, cohort_days: int = COHORT_DAYS,
+                      sliding_lookback: bool = False) -> DataFrame:
+    """(day, cohort_size, converted, conversion) of the recent, source-referred cohort of each spine day."""
+    co = cohort_members(ud, spine, source=source, cohort_days=cohort_days,
+                        sliding_lookback=sliding_lookback).groupBy("day").agg(
+        F.count(F.lit(1)).alias("cohort_size"), F.count_if("converted").alias("converted"))
+    out = spine.select("day").join(co, "day", "left").select(
+        "day", F.coalesce("cohort_size", F.lit(0)).cast("bigint").alias("cohort_size"),
+        F.coalesce("converted", F.lit(0)).cast("bigint").alias("converted"))
+    return out.withColumn("conversion", F.try_divide(F.col("converted").cast("double"),
+                                                     F.col("cohort_size").cast("double")))

@@ -75,3 +75,10 @@ def last_likers(hits: DataFrame, spine: DataFrame, k: int = LAST_LIKERS, days: i
     top = spread.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
     return top.groupBy(F.col("report_day").alias("day"), "profile_id").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("_r", "ip"))), lambda x: x.getField("ip")).alias("ips"))
+
+
+def like_streak(hits: DataFrame, spine: DataFrame, days: int = STREAK_DAYS, key: str = "page") -> DataFrame:
+    """(day, streak): like URLs (``key='page'``) or liked profiles (``key='profile_id'``) present on each of the
+    last ``days`` days of every spine day."""
+    present = like_hits(hits).select("day", key).distinct()
+    return _streak_count(present, key, spine.select("day").distinct(), days, "streak")

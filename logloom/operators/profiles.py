@@ -102,3 +102,18 @@ def co_visits(v: DataFrame, max_profiles: int = 100, min_users: int = 2) -> Data
     pairs = a.join(b, ["day", "ip"]).where(F.col("profile_a") < F.col("profile_b"))
     return pairs.groupBy("day", "profile_a", "profile_b").agg(F.count(F.lit(1)).alias("users")).where(
         F.col("users") >= min_users)
+
+
+def profile_hits(v: DataFrame) -> DataFrame:
+    """(day, profile_id, hour, hits): visits per profile and hour, hours 0..23."""
+    return hourly_counts(v).select("day", "profile_id", "hour", F.col("visits").alias("hits"))
+
+
+def profile_users(v: DataFrame) -> DataFrame:
+    """(day, profile_id, hour, users): distinct visitors per profile and hour (not additive over hours)."""
+    return hourly_counts(v).select("day", "profile_id", "hour", F.col("visitors").alias("users"))
+
+
+def user_top_profiles(v: DataFrame) -> DataFrame:
+    """(day, ip, profiles): every profile an address visited that day, most visits first, ties by id."""
+    return ranked_profiles(v, "day", "ip")

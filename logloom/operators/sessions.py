@@ -110,3 +110,9 @@ def transitions(hits: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> Data
     return pairs.select("day", "ip", "session_no", F.explode("_pairs").alias("_p")).select(
         "day", "ip", "session_no", F.col("_p.from_page").alias("from_page"), F.col("_p.to_page").alias("to_page")
     )
+
+
+def sessionize(hits: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """Every hit with the ``session_no`` of its address-day session."""
+    numbered = sessionized_seconds(hits, gap_seconds).select("day", "ip", "ts", "session_no")
+    return hits.join(numbered, ["day", "ip", "ts"])

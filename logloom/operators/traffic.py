@@ -267,3 +267,32 @@ def rejected_reason_counts(classified: DataFrame) -> DataFrame:
     return rej.join(day_lines, "day").select(
         "day", "reason", "lines", "distinct_lines", ratio("lines", "_all").alias("share")
     )
+
+
+# Single metrics per day, each the same definition the combined daily metrics use.
+
+def total_hits(hits: DataFrame) -> DataFrame:
+    """(day, total_hits): hits, repeats counted."""
+    return hits.groupBy("day").agg(F.count(F.lit(1)).alias("total_hits"))
+
+
+def total_users(hits: DataFrame) -> DataFrame:
+    """(day, total_users): exact distinct addresses."""
+    return hits.groupBy("day").agg(F.count_distinct("ip").alias("total_users"))
+
+
+def average_session_length(sessions_df: DataFrame) -> DataFrame:
+    """(day, average_session_length): hits per session."""
+    return session_summary(sessions_df, "day").select(
+        "day", ratio("session_hits", "sessions").alias("average_session_length"))
+
+
+def average_session_time(sessions_df: DataFrame) -> DataFrame:
+    """(day, average_session_time): mean seconds from first to last hit; one-hit sessions count 0."""
+    return session_summary(sessions_df, "day").select(
+        "day", ratio("session_seconds", "sessions").alias("average_session_time"))
+
+
+def bounce_rate(sessions_df: DataFrame) -> DataFrame:
+    """(day, bounce_rate): share of sessions with exactly one hit."""
+    return session_summary(sessions_df, "day").select("day", ratio("bounces", "sessions").alias("bounce_rate"))
