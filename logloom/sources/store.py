@@ -49,7 +49,9 @@ def write_days(df: DataFrame, path: str, days: Iterable[dt.date] | DataFrame | N
         day_rows = spark.createDataFrame([(d,) for d in _as_days(days)], "day date")
     nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields if f.name != "day"]
     markers = day_rows.select("day", *nulls, F.lit(True).alias(MARKER))
-    out = data.unionByName(markers)
+    # REBALANCE lets AQE size the write tasks: small days share a task and
+    # write one file each, a huge day is split into several tasks.
+    out = data.unionByName(markers).hint("rebalance", "day")
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("day").format(fmt).save(path))
 
