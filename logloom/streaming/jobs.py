@@ -202,7 +202,10 @@ def stream_report_request_status(spark: SparkSession, data_dir: str) -> DataFram
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         v = api_requests.validate(batch)
-        partial = v.groupBy(F.date_trunc("minute", "received_at").alias("minute"), "path", "status").agg(
+        t = F.col("received_at")
+        # Built from the wall-clock fields, so the minute never passes through the session time zone.
+        minute = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.lit(0))
+        partial = v.groupBy(minute.alias("minute"), "path", "status").agg(
             F.count(F.lit(1)).alias("requests"))
         write_batch(partial, out, batch_id)
 
