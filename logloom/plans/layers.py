@@ -70,7 +70,7 @@ def ingest_days(spark: SparkSession, root: str, raw: DataFrame, ranges: DataFram
     days = sorted(set(days))
     for i in range(0, len(days), days_per_batch):
         batch = days[i:i + days_per_batch]
-        part = raw.where(F.col("day").between(batch[0], batch[-1]))
+        part = raw.where(F.col("day").isin(batch))
         # Parse once for both outputs; a lost cached block is recomputed from the scan.
         lines = ingest.classified_lines(part).persist(StorageLevel.MEMORY_AND_DISK)
         try:
