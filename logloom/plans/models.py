@@ -13,7 +13,12 @@ from logloom.plans.common import Inputs
 def crawler_clustering(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """Every client address with its behaviour features, k-means cluster and whether that cluster is the crawler one."""
     inp = Inputs(spark, data_dir)
-    return models.cluster_addresses(models.address_features(inp.requests), k)
+    inp.root  # make sure the shared checkpoint folder is registered
+    # The iterative fit scans the features many times: cut their lineage once
+    # (written to the shared checkpoint folder), which also keeps every pass
+    # over identical partitions.
+    features = models.address_features(inp.requests).checkpoint()
+    return models.cluster_addresses(features, k)
 
 
 def signup_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +28,7 @@ def signup_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     held-out area under the ROC curve (the same on every row).
     """
     inp = Inputs(spark, data_dir)
-    feats = models.visitor_day_features(inp.hits, inp.sessions, inp.user_days)
+    feats = models.visitor_day_features(inp.hits, inp.sessions, inp.user_days).checkpoint()
     scored, auc = models.signup_propensity(feats)
     return scored.withColumn("held_out_auc", F.lit(float(auc)))
 

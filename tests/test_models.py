@@ -26,7 +26,10 @@ def test_crawler_address_lands_in_the_crawler_cluster(spark):
     clusters = model_plan.crawler_clustering(spark, data_dir)
     top = clusters.orderBy(F.desc("requests")).first()
     assert top.is_crawler_cluster
-    assert clusters.count() == clusters.select("ip").distinct().count()
+    n = clusters.count()
+    assert n == clusters.select("ip").distinct().count()
+    # The crawler cluster separates a few addresses from the people, not a large share of them.
+    assert clusters.where("is_crawler_cluster").count() <= 0.05 * n
 
 
 def test_signup_model_scores_every_visitor_day(spark):
