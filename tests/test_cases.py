@@ -80,7 +80,7 @@ def test_successful_ips_is_looser(spark):
                           "300.1.2.3", "192.0.2.9:8080", "192.0.2.1"])
 
 
-G2 = [
+ONE_DAY_HITS = [
     ("A", 0, "/id1", "r1", "Alpha"),
     ("A", 1800, "/id1", "r2", "Alpha"),
     ("A", 3601, "/id2?like=1", "r3", "Alpha"),
@@ -91,20 +91,20 @@ G2 = [
 ]
 
 
-def g2_hits(spark):
+def one_day_hits(spark):
     return spark.createDataFrame(
-        [(D, ip, MIDNIGHT + s, p, r, c) for ip, s, p, r, c in G2],
+        [(D, ip, MIDNIGHT + s, p, r, c) for ip, s, p, r, c in ONE_DAY_HITS],
         "day date, ip string, ts bigint, page string, referer string, country string")
 
 
 def test_sessions_gap_rule_and_entry_referer(spark):
-    s = sessions.sessions(g2_hits(spark)).collect()
+    s = sessions.sessions(one_day_hits(spark)).collect()
     got = sorted((r.ip, r.n_hits, r.end_ts - r.start_ts, r.entry_referer) for r in s)
     assert got == [("A", 1, 0, "r3"), ("A", 2, 1800, "r1"), ("B", 3, 60, "r2"), ("C", 1, 0, "-")]
 
 
 def test_base_metrics(spark):
-    hits = g2_hits(spark)
+    hits = one_day_hits(spark)
     row = traffic.base_metrics(hits, sessions.sessions(hits)).collect()[0]
     assert (row.total_hits, row.total_users) == (7, 3)
     assert (row.average_session_length, row.average_session_time, row.bounce_rate) == (1.75, 465.0, 0.5)
@@ -112,29 +112,29 @@ def test_base_metrics(spark):
 
 
 def test_top_pages_ties_by_page(spark):
-    row = traffic.top_pages(g2_hits(spark)).collect()[0]
+    row = traffic.top_pages(one_day_hits(spark)).collect()[0]
     assert row.top_10_pages == ["/id1", "/id10", "/id2", "/id2?like=1", "/signup", "/signup?x=1"]
 
 
 def test_user_days(spark):
-    ud = lifecycle.user_days(g2_hits(spark)).collect()
+    ud = lifecycle.user_days(one_day_hits(spark)).collect()
     assert sorted((r.ip, r.first_referer, r.signed_up) for r in ud) == [
         ("A", "r1", False), ("B", "r2", True), ("C", "-", False)]
 
 
 def test_profile_hours_and_ranking(spark):
-    v = profiles.visits(g2_hits(spark))
+    v = profiles.visits(one_day_hits(spark))
     hours = {(r.day, r.profile_id): (r.hits, r.users) for r in profiles.profile_hours(v).collect()}
     h, u = hours[(D, "id2")]
     assert h[0] == 1 and h[1] == 1 and sum(h) == 2 and u[1] == 1
-    no_likes = {r.profile_id for r in profiles.profile_hours(profiles.visits(g2_hits(spark), False)).collect()
+    no_likes = {r.profile_id for r in profiles.profile_hours(profiles.visits(one_day_hits(spark), False)).collect()
                 if r.hits[1] > 0}
     assert "id2" not in no_likes
     ranked = {r.ip: r.profiles for r in profiles.ranked_profiles(v, "day", "ip").collect()}
     assert ranked == {"A": ["id1", "id2"], "B": ["id10", "id2"]}
 
 
-G3 = [
+LIFECYCLE_ROWS = [
     ("u1", 0, "facebook", True), ("u2", 13, "other", False), ("u3", 13, "other", False),
     ("u3", 0, "other", False), ("u4", 14, "other", False), ("u4", 0, "facebook", True),
     ("u5", 2, "facebook", False), ("u5", 0, "other", True), ("u6", 1, "facebook", True),
@@ -144,23 +144,23 @@ G3 = [
 ]
 
 
-def g3(spark):
+def lifecycle_rows(spark):
     ud = spark.createDataFrame(
-        [(D - dt.timedelta(days=b), ip, r, s) for ip, b, r, s in G3],
+        [(D - dt.timedelta(days=b), ip, r, s) for ip, b, r, s in LIFECYCLE_ROWS],
         "day date, ip string, first_referer string, signed_up boolean")
     spine = spark.createDataFrame([(D,)], "day date")
     return ud, spine
 
 
 def test_new_and_lost(spark):
-    ud, spine = g3(spark)
+    ud, spine = lifecycle_rows(spark)
     rows = lifecycle.new_and_lost(ud, spine).collect()
     assert sorted(r.ip for r in rows if r.status == "new") == ["u1", "u10", "u11", "u4"]
     assert sorted(r.ip for r in rows if r.status == "lost") == ["u2"]
 
 
 def test_conversion_cohort(spark):
-    ud, spine = g3(spark)
+    ud, spine = lifecycle_rows(spark)
     members = {r.ip: r.converted for r in lifecycle.cohort_members(ud, spine).collect()}
     assert members == {"u1": True, "u5": True, "u6": False, "u8": False, "u10": False}
     m = lifecycle.lifecycle_metrics(ud, spine).collect()[0]
@@ -169,7 +169,7 @@ def test_conversion_cohort(spark):
     assert "u8" not in sliding
 
 
-G4 = [
+LIKE_ROWS = [
     (0, "A", "/id1?like=1"), (0, "A", "/id1?like=1"), (1, "B", "/id1?like=1"), (2, "A", "/id1?like=1"),
     (3, "C", "/id1?like=1"), (0, "B", "/id2?like=1"), (0, "A", "/id2?like=1"), (1, "C", "/id2?like=1&x=1"),
     (2, "D", "/id2?like=1"), (4, "A", "/id3?like=1"), (5, "B", "/id3?like=1"),
@@ -178,7 +178,7 @@ G4 = [
 
 def test_like_streak_and_last_likers(spark):
     hits = spark.createDataFrame(
-        [(D - dt.timedelta(days=b), ip, MIDNIGHT - b * 86400 + 10, p, "-", "X") for b, ip, p in G4],
+        [(D - dt.timedelta(days=b), ip, MIDNIGHT - b * 86400 + 10, p, "-", "X") for b, ip, p in LIKE_ROWS],
         "day date, ip string, ts bigint, page string, referer string, country string")
     spine = spark.createDataFrame([(D,)], "day date")
     row = likes.like_streaks(hits, spine).collect()[0]
