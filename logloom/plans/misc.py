@@ -90,12 +90,15 @@ def report_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
                                          "payload string")
     daily.stored_daily_metrics(inp)
     metrics = store.read_days(spark, daily.metrics_path(inp.store()), DAILY_METRICS)
-    days = v.select("request_id", "path", "profile_id", "user_ip",
-                    F.explode(F.sequence("start_date", "end_date")).alias("day")).where(
-        F.col("day").isNotNull())
-    # A reversed range yields no dates: sequence counts backwards, so drop those.
-    days = days.join(v.select("request_id", "start_date", "end_date"), "request_id").where(
-        F.col("end_date") >= F.col("start_date")).drop("start_date", "end_date")
+    # Profile and user answers exist only within the log, so their ranges are
+    # clipped to it before the dates are listed; metrics answers list every date.
+    profile_route = F.col("path") == api_requests.PROFILE_ROUTE
+    lo = F.when(profile_route, F.greatest("start_date", F.lit(inp.span[0]))).otherwise(F.col("start_date"))
+    hi = F.when(profile_route, F.least("end_date", F.lit(inp.span[1]))).otherwise(F.col("end_date"))
+    # A reversed range has no dates (sequence would count backwards).
+    days = v.select("request_id", "path", "profile_id", "user_ip", lo.alias("_lo"), hi.alias("_hi")).where(
+        F.col("_hi") >= F.col("_lo")).select(
+        "request_id", "path", "profile_id", "user_ip", F.explode(F.sequence("_lo", "_hi")).alias("day"))
     m = days.where(F.col("path") == api_requests.METRICS_ROUTE).join(metrics, "day", "left").select(
         "request_id", "path", "day", F.lit("metrics").alias("kind"), F.lit(None).cast("string").alias("key"),
         F.to_json(F.struct(*[c for c in DAILY_METRIC_COLUMNS if c != "day"]), {"ignoreNullFields": "false"}
