@@ -150,27 +150,38 @@ SESSION_STATE = T.StructType([
 ])
 
 
-def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sessions(spark: SparkSession, data_dir: str, keep_days: int | None = None) -> DataFrame:
     """Sessions of the hit stream, kept as per-(day, ip) state across micro-batches.
 
     The state of an address-day is its per-second hit counts (bounded by the
     seconds of a day), so hits arriving out of order merge into the right
     session.  Whenever a key changes, all its sessions are emitted with a
     new version; the current sessions are the latest version of each key.
+
+    By default state is kept for the whole stream, so even very late lines
+    merge exactly.  With ``keep_days`` the stream carries an event-time
+    watermark on the file day and drops a key's state once the watermark is
+    ``keep_days`` past the end of its day: state stays bounded, and lines of
+    a day arriving later than that are ignored.
     """
     root = stream_ingest(spark, data_dir)
-    out = f"{root}/session_versions"
-    sessions_stream = (
-        _hit_stream(spark, root).select("day", "ip", "ts", "referer")
-        .groupBy("day", "ip")
-        .applyInPandasWithState(sessionize_group, SESSION_OUT, SESSION_STATE, "append",
-                                GroupStateTimeout.NoTimeout)
-    )
+    suffix = "" if keep_days is None else f"_keep{keep_days}"
+    out = f"{root}/session_versions{suffix}"
+    hits = _hit_stream(spark, root).select("day", "ip", "ts", "referer")
+    if keep_days is None:
+        sessions_stream = hits.groupBy("day", "ip").applyInPandasWithState(
+            sessionize_group, SESSION_OUT, SESSION_STATE, "append", GroupStateTimeout.NoTimeout)
+    else:
+        day_time = F.timestamp_seconds(F.unix_date("day").cast("bigint") * 86400)
+        hits = hits.withColumn("_day_time", day_time).withWatermark("_day_time", f"{keep_days} days")
+        sessions_stream = hits.groupBy("day", "ip").applyInPandasWithState(
+            session_state.expiring_sessionizer(keep_days * 86_400_000), SESSION_OUT, SESSION_STATE, "append",
+            GroupStateTimeout.EventTimeTimeout)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out, batch_id)
 
-    run_until_caught_up(sessions_stream, on_batch, f"{root}/_checkpoints/sessions")
+    run_until_caught_up(sessions_stream, on_batch, f"{root}/_checkpoints/sessions{suffix}")
     versions = spark.read.schema(T.StructType(SESSION_OUT.fields + [T.StructField("batch_id", T.LongType())])).parquet(out)
     latest = versions.groupBy("day", "ip").agg(F.max("version").alias("version"))
     return versions.join(latest, ["day", "ip", "version"]).select(*[f.name for f in schemas.SESSIONS.fields])

@@ -56,3 +56,13 @@ def test_stream_ingest_and_sessions_across_files_and_restart(spark):
     # A late line stays in its file day; the empty country name is reported as '##'.
     late = hits.where(F.col("page") == "/late").collect()[0]
     assert late.day.isoformat() == "2024-01-21" and late.country == "##"
+
+
+def test_expiring_session_state_gives_the_same_sessions_when_nothing_is_too_late(spark):
+    folder = tempfile.mkdtemp(prefix="logloom-stream-ttl-")
+    pq.write_table(RANGES, os.path.join(folder, "ip_ranges.parquet"))
+    _write(folder, "access_log-0001.parquet", [LINES[i] for i in (0, 2, 5, 3)])
+    _write(folder, "access_log-0002.parquet", [LINES[i] for i in (1, 4, 6, 7)])
+    exact = sorted(map(tuple, jobs.stream_sessions(spark, folder).collect()))
+    bounded = sorted(map(tuple, jobs.stream_sessions(spark, folder, keep_days=2).collect()))
+    assert bounded == exact
