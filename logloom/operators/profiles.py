@@ -95,8 +95,10 @@ def co_visits(v: DataFrame, max_profiles: int = 100, min_users: int = 2) -> Data
     contributes to max_profiles * (max_profiles - 1) / 2.
     """
     per_ip = v.select("day", "ip", "profile_id").distinct()
-    w = Window.partitionBy("day", "ip")
-    kept = per_ip.withColumn("_n", F.count(F.lit(1)).over(w)).where(F.col("_n") <= max_profiles).drop("_n")
+    # Counted with a partial aggregate (a crawler's profiles are never gathered in one task),
+    # then crawler address-days are dropped before any pairing.
+    small = per_ip.groupBy("day", "ip").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") <= max_profiles)
+    kept = per_ip.join(small.select("day", "ip"), ["day", "ip"], "left_semi")
     a = kept.select("day", "ip", F.col("profile_id").alias("profile_a"))
     b = kept.select("day", "ip", F.col("profile_id").alias("profile_b"))
     pairs = a.join(b, ["day", "ip"]).where(F.col("profile_a") < F.col("profile_b"))
