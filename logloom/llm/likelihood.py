@@ -86,7 +86,7 @@ class Network:
 
     def log_chances(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Log-probability of each class, and the input it was computed from."""
-        x = self.embeddings[around].reshape(len(around), -1)
+        x = self.embeddings[around].reshape(len(around), len(OFFSETS) * DIMENSIONS)
         scores = x @ self.output + self.bias
         scores -= scores.max(1, keepdims=True)
         return scores - np.log(np.exp(scores).sum(1, keepdims=True)), x

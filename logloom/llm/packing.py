@@ -3,8 +3,8 @@
 Documents are cut into whole windows and one shorter rest.  Only the histogram
 of lengths, at most one count per length, reaches the driver.  There, the
 repeat counts of short combinations that fill a window exactly are fitted to
-the histogram by non-negative least squares and rounded down; what they leave
-over is packed greedily, longest first.  The resulting plan is a small table
+the histogram by non-negative least squares and rounded; what they leave over is
+packed greedily, longest first.  The resulting plan is a small table
 that Spark joins to the pieces by length and rank.
 """
 
@@ -62,16 +62,24 @@ def token_pieces(docs: DataFrame, vocabulary_file: str, window: int = WINDOW, en
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")).mapInArrow(pieces, PIECES_SCHEMA)
 
 
-def filling_combinations(counts: np.ndarray, partners: int = PARTNERS) -> np.ndarray:
-    """Combinations of two or three occurring lengths whose sum is the window, as sorted rows; 0 stands for no third."""
+def filling_pairs(counts: np.ndarray) -> np.ndarray:
+    """Every two occurring lengths whose sum is the window."""
     window = len(counts) - 1
-    a = np.arange(1, window)
-    found = [np.stack([np.zeros_like(a), a, window - a], 1)]
+    a = np.arange(1, window // 2 + 1)
+    rows = np.stack([np.zeros_like(a), a, window - a], 1)
+    return rows[(counts[a] > 0) & (counts[window - a] > 0)]
+
+
+def filling_triples(counts: np.ndarray, partners: int = PARTNERS) -> np.ndarray:
+    """Three occurring lengths whose sum is the window: for each first one, some second ones spread over what is left."""
+    window = len(counts) - 1
+    a = np.arange(1, window - 1)
+    found = []
     for k in range(partners):
         b = np.maximum(1, (window - a) * (k + 1) // (2 * partners))
-        found.append(np.stack([b, a, window - a - b], 1))
+        found.append(np.stack([a, b, window - a - b], 1))
     rows = np.unique(np.sort(np.concatenate(found), 1), axis=0)
-    return rows[((counts[rows] > 0) | (rows == 0)).all(1) & (rows[:, 1] > 0)]
+    return rows[(counts[rows] > 0).all(1) & (rows > 0).all(1)]
 
 
 def fit_repeats(combinations: np.ndarray, counts: np.ndarray, steps: int = FIT_STEPS) -> np.ndarray:
@@ -88,40 +96,52 @@ def fit_repeats(combinations: np.ndarray, counts: np.ndarray, steps: int = FIT_S
     return repeats
 
 
-def plan_sequences(counts: np.ndarray) -> list[tuple[int, Counter]]:
-    """Distribute all pieces: ``(repeats, lengths in one sequence)`` for each kind of sequence.
+def _take(left: np.ndarray, most: int, lengths: Counter) -> int:
+    """Remove as many sequences of these lengths as asked for and as there are."""
+    n = min(most, *(int(left[x]) // times for x, times in lengths.items()))
+    for x, times in lengths.items():
+        left[x] -= n * times
+    return n
 
-    ``counts[n]`` is the number of pieces of length n, up to the window.
-    """
-    window, left = len(counts) - 1, counts.copy()
-    plan = [(int(left[window]), Counter([window]))] if left[window] else []
-    left[window] = 0
-    combinations = filling_combinations(left)
-    if len(combinations):
-        repeats = np.floor(fit_repeats(combinations, left)).astype(int)
-        for k in np.argsort(-repeats, kind="stable")[: int((repeats > 0).sum())]:
-            lengths = Counter(int(x) for x in combinations[k] if x)
-            n = min(int(repeats[k]), *(int(left[x]) // times for x, times in lengths.items()))
-            if n:
-                plan.append((n, lengths))
-                for x, times in lengths.items():
-                    left[x] -= n * times
-    while left.any():
-        room, lengths = window, Counter()
-        free = left.copy()
+
+def _fitted(left: np.ndarray, combinations: np.ndarray) -> list[tuple[int, Counter]]:
+    """Sequences by rounded repeat counts, the most frequent first."""
+    repeats = np.rint(fit_repeats(combinations, left)).astype(int)
+    kinds = [(int(repeats[k]), Counter(int(x) for x in combinations[k] if x)) for k in np.argsort(-repeats, kind="stable") if repeats[k] > 0]
+    return [(n, lengths) for most, lengths in kinds if (n := _take(left, most, lengths))]
+
+
+def _greedy(left: np.ndarray, shortest: int) -> list[tuple[int, Counter]]:
+    """Pack the pieces of at least ``shortest`` tokens, longest first, each with the longest others that fit."""
+    window, plan = len(left) - 1, []
+    while left[shortest:].any():
+        room, lengths, free = window, Counter(), left.copy()
         while room and len(fits := np.flatnonzero(free[: room + 1])):
             x = int(fits[-1])
             times = min(int(free[x]), room // x)
             lengths[x] += times
             free[x] -= times
             room -= times * x
-        n = min(int(left[x]) // times for x, times in lengths.items())
-        plan.append((n, lengths))
-        for x, times in lengths.items():
-            left[x] -= n * times
+        plan.append((_take(left, int(left.sum()), lengths), lengths))
     return plan
 
 
+def plan_sequences(counts: np.ndarray) -> list[tuple[int, Counter]]:
+    """Distribute all pieces: ``(repeats, lengths in one sequence)`` for each kind of sequence.
+
+    ``counts[n]`` is the number of pieces of length n, up to the window.  Pieces
+    over half a window need the short ones most, so they are served first: in
+    pairs that fill the window, then greedily.  Triples share out the rest.
+    """
+    window, left = len(counts) - 1, counts.copy()
+    plan = [(int(left[window]), Counter([window]))] if left[window] else []
+    left[window] = 0
+    plan += _fitted(left, filling_pairs(left))
+    plan += _greedy(left, window // 2 + 1)
+    plan += _fitted(left, filling_triples(left))
+    return plan + _greedy(left, 1)
+
+
 def _plan_rows(plan: list[tuple[int, Counter]]) -> list[tuple[int, ...]]:
     """One row for each length of each kind of sequence: which ranks of that length go where."""
     rows, taken, sequence = [], Counter(), 0

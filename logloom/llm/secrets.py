@@ -25,6 +25,7 @@ KINDS = ("assign", "access", "hex", "random")
 
 SAMPLE_DOCUMENTS = 1_000
 LEAST_RATIO = 25.0
+BACK_OFF = 16
 _CODES = 128
 
 
@@ -64,10 +65,14 @@ def character_ratios(random: DataFrame, ordinary: DataFrame) -> list[float]:
     """Log-likelihood ratio of every character pair, from samples ``(s string)`` of random strings and of ordinary words."""
     models = []
     for counts in (_pair_counts(random), _pair_counts(ordinary)):
-        before = [0] * _CODES
+        before, after = [0] * _CODES, [0] * _CODES
         for pair, n in counts.items():
             before[pair // _CODES] += n
-        models.append([math.log((counts.get(p, 0) + 0.5) / (before[p // _CODES] + 0.5 * 64)) for p in range(_CODES**2)])
+            after[pair % _CODES] += n
+        total = sum(before)
+        # Where a character was rarely seen, the model falls back on how frequent the next one is anywhere.
+        alone = [(n + 0.5) / (total + 0.5 * _CODES) for n in after]
+        models.append([math.log((counts.get(p, 0) + BACK_OFF * alone[p % _CODES]) / (before[p // _CODES] + BACK_OFF)) for p in range(_CODES**2)])
     return [a - b for a, b in zip(*models, strict=True)]
 
 
