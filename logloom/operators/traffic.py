@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from logloom.functions.dates import hour_of_day, ts_day
 from logloom.functions.pages import referer_host
 from logloom.operators.sessions import session_summary
+from logloom.session import checkpoint_root
 
 
 def ratio(num, den):
@@ -95,7 +96,9 @@ def row_number_by_sort(df: DataFrame, key: str, order: list, name: str = "rank")
     turns local positions into global ones.
     """
     local_bits = 33
-    sorted_df = df.orderBy(F.col(key), *order).withColumn("_id", F.monotonically_increasing_id())
+    checkpoint_root(df.sparkSession)
+    # Stored once: a second evaluation of the range sort could split the rows over other tasks.
+    sorted_df = df.orderBy(F.col(key), *order).withColumn("_id", F.monotonically_increasing_id()).checkpoint()
     sorted_df = sorted_df.withColumns({
         "_task": F.shiftright("_id", local_bits),
         "_pos": F.col("_id").bitwiseAND(F.lit((1 << local_bits) - 1)),
@@ -103,8 +106,7 @@ def row_number_by_sort(df: DataFrame, key: str, order: list, name: str = "rank")
     runs = sorted_df.groupBy(key, "_task").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(key).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    # One row per (task, key) run: bounded by tasks x keys, small enough to broadcast.
-    return sorted_df.join(F.broadcast(runs.select(key, "_task", "_first", "_offset")), [key, "_task"]).withColumn(
+    return sorted_df.join(runs.select(key, "_task", "_first", "_offset"), [key, "_task"]).withColumn(
         name, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("bigint")
     ).drop("_id", "_task", "_pos", "_first", "_offset")
 

@@ -7,21 +7,10 @@ import os
 
 from pyspark.sql import SparkSession
 
-def _code_fingerprint() -> str:
-    """Hash of this package's sources: stores written by other code are never reused."""
-    h = hashlib.sha1()
-    base = os.path.dirname(os.path.abspath(__file__))
-    for folder, _, files in sorted(os.walk(base)):
-        for name in sorted(files):
-            if name.endswith(".py"):
-                with open(os.path.join(folder, name), "rb") as f:
-                    h.update(name.encode() + f.read())
-    return h.hexdigest()[:10]
 
-
-# Stored tables are keyed by the code that wrote them, so a new release never
-# resumes from tables whose layout or meaning an older one defined.
-STORE_LAYOUT_VERSION = _code_fingerprint()
+# Part of every stored table's path.  Raise it when the layout or the meaning of
+# stored tables changes, so that none written before is resumed from.
+STORE_LAYOUT_VERSION = "2"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -47,7 +36,7 @@ def store_root(spark: SparkSession, data_dir: str, purpose: str = "store") -> st
     The same input folder always maps to the same store, which lets a job
     that was stopped resume where it left off.
     """
-    key = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:16]
+    key = hashlib.sha1((data_dir if "://" in data_dir else os.path.abspath(data_dir)).encode("utf-8")).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/logloom-{STORE_LAYOUT_VERSION}/{purpose}/{key}"
 
 

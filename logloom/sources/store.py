@@ -40,7 +40,8 @@ def write_days(df: DataFrame, path: str, days: Iterable[dt.date] | DataFrame | N
     rows become empty; days not in it are left as they are.
     """
     spark = df.sparkSession
-    data = df.withColumn(MARKER, F.lit(False))
+    # Null rather than false: text formats leave null fields out.
+    data = df.withColumn(MARKER, F.lit(None).cast("boolean"))
     if days is None:
         day_rows = df.select("day").distinct()
     elif isinstance(days, DataFrame):
@@ -102,9 +103,17 @@ def read_days(spark: SparkSession, path: str, schema: T.StructType,
         df = df.where(F.col("day") >= F.lit(start))
     if end is not None:
         df = df.where(F.col("day") <= F.lit(end))
-    return df.where(~F.col(MARKER)).select(*[f.name for f in schema.fields])
+    return df.where(~F.coalesce(F.col(MARKER), F.lit(False))).select(*[f.name for f in schema.fields])
 
 
 def export_json(df: DataFrame, path: str, days: Iterable[dt.date] | DataFrame | None = None) -> None:
-    """Write one JSON line per row, partitioned by day, replacing the days given."""
+    """Write one JSON line per row, partitioned by day, replacing the days given.
+
+    Lines hold the row's fields only.  A processed day without rows has one line that marks it as processed.
+    """
+    if days is not None:
+        listed = days.select("day").distinct() if isinstance(days, DataFrame) else df.sparkSession.createDataFrame([(d,) for d in _as_days(days)], "day date")
+        days = listed.join(df.select("day").distinct(), "day", "left_anti")
+    else:
+        days = df.select("day").limit(0)
     write_days(df, path, days, fmt="json")

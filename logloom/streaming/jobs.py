@@ -27,17 +27,14 @@ from logloom.streaming import session_state
 from logloom.streaming.session_state import sessionize_group
 from logloom.streaming.sinks import run_until_caught_up, write_batch
 
-MAX_FILES_PER_TRIGGER = 1
-
 # The state function runs in Python workers that may not have this package
 # installed; ship its (numpy/pandas-only) module by value with the function.
 cloudpickle.register_pickle_by_value(session_state)
 
 
 def _stream_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
-    """New files of one input table (``<name>*.parquet``), as they appear in the data folder."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
-            .option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir))
+    """New files of one input table as they appear: ``<name>*.parquet`` in the data folder, each a file or a folder of part files."""
+    return spark.readStream.schema(schema).parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
 
 
 def _root(spark: SparkSession, data_dir: str) -> str:
@@ -90,7 +87,7 @@ def stream_ingest_access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _hit_stream(spark: SparkSession, root: str) -> DataFrame:
     """The stream ingest's hits table, read as a stream."""
-    return (spark.readStream.schema(STREAM_HITS).option("maxFilesPerTrigger", 64)
+    return (spark.readStream.schema(STREAM_HITS)
             .option("basePath", hits_table(root)).parquet(hits_table(root)))
 
 
@@ -150,7 +147,7 @@ SESSION_STATE = T.StructType([
 ])
 
 
-def stream_sessions(spark: SparkSession, data_dir: str, keep_days: int | None = None) -> DataFrame:
+def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions of the hit stream, kept as per-(day, ip) state across micro-batches.
 
     The state of an address-day is its per-second hit counts (bounded by the
@@ -158,30 +155,17 @@ def stream_sessions(spark: SparkSession, data_dir: str, keep_days: int | None =
     session.  Whenever a key changes, all its sessions are emitted with a
     new version; the current sessions are the latest version of each key.
 
-    By default state is kept for the whole stream, so even very late lines
-    merge exactly.  With ``keep_days`` the stream carries an event-time
-    watermark on the file day and drops a key's state once the watermark is
-    ``keep_days`` past the end of its day: state stays bounded, and lines of
-    a day arriving later than that are ignored.
+    State is kept for the whole stream, so even very late lines merge exactly.
     """
     root = stream_ingest(spark, data_dir)
-    suffix = "" if keep_days is None else f"_keep{keep_days}"
-    out = f"{root}/session_versions{suffix}"
-    hits = _hit_stream(spark, root).select("day", "ip", "ts", "referer")
-    if keep_days is None:
-        sessions_stream = hits.groupBy("day", "ip").applyInPandasWithState(
-            sessionize_group, SESSION_OUT, SESSION_STATE, "append", GroupStateTimeout.NoTimeout)
-    else:
-        day_time = F.timestamp_seconds(F.unix_date("day").cast("bigint") * 86400)
-        hits = hits.withColumn("_day_time", day_time).withWatermark("_day_time", f"{keep_days} days")
-        sessions_stream = hits.groupBy("day", "ip").applyInPandasWithState(
-            session_state.expiring_sessionizer(keep_days * 86_400_000), SESSION_OUT, SESSION_STATE, "append",
-            GroupStateTimeout.EventTimeTimeout)
+    out = f"{root}/session_versions"
+    sessions_stream = _hit_stream(spark, root).select("day", "ip", "ts", "referer").groupBy("day", "ip").applyInPandasWithState(
+        sessionize_group, SESSION_OUT, SESSION_STATE, "append", GroupStateTimeout.NoTimeout)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out, batch_id)
 
-    run_until_caught_up(sessions_stream, on_batch, f"{root}/_checkpoints/sessions{suffix}")
+    run_until_caught_up(sessions_stream, on_batch, f"{root}/_checkpoints/sessions")
     versions = spark.read.schema(T.StructType(SESSION_OUT.fields + [T.StructField("batch_id", T.LongType())])).parquet(out)
     latest = versions.groupBy("day", "ip").agg(F.max("version").alias("version"))
     return versions.join(latest, ["day", "ip", "version"]).select(*[f.name for f in schemas.SESSIONS.fields])

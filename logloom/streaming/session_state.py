@@ -47,21 +47,10 @@ def sessionize_group(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd
     Emitted rows carry a version that grows with every update of the key;
     the latest version holds the key's current sessions.
     """
-    yield from _merge_and_emit(key, batches, state, None)
+    yield from _merge_and_emit(key, batches, state)
 
 
-def expiring_sessionizer(keep_ms: int):
-    """Like :func:`sessionize_group`, but a key's state is dropped once the event-time
-    watermark passes the end of its day plus ``keep_ms``; its last emitted sessions stay final."""
-    def fn(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        yield from _merge_and_emit(key, batches, state, keep_ms)
-    return fn
-
-
-def _merge_and_emit(key, batches, state, keep_ms):
+def _merge_and_emit(key, batches, state):
     day, ip = key
     if state.exists:
         s_ts, s_n, s_ref, version = state.get
@@ -72,9 +61,6 @@ def _merge_and_emit(key, batches, state, keep_ms):
     version = int(version) + 1
     state.update((seconds["ts"].astype("int64").tolist(), seconds["n"].astype("int64").tolist(),
                   seconds["top_referer"].tolist(), version))
-    if keep_ms is not None:
-        day_end_ms = (pd.Timestamp(day) - pd.Timestamp("1970-01-01")).days * 86_400_000 + 86_400_000
-        state.setTimeoutTimestamp(day_end_ms + keep_ms)
     out = sessions_of(seconds)
     out.insert(0, "ip", ip)
     out.insert(0, "day", day)

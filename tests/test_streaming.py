@@ -58,11 +58,15 @@ def test_stream_ingest_and_sessions_across_files_and_restart(spark):
     assert late.day.isoformat() == "2024-01-21" and late.country == "##"
 
 
-def test_expiring_session_state_gives_the_same_sessions_when_nothing_is_too_late(spark):
-    folder = tempfile.mkdtemp(prefix="logloom-stream-ttl-")
+def test_tables_may_be_folders_of_part_files(spark):
+    folder = tempfile.mkdtemp(prefix="logloom-stream-parts-")
     pq.write_table(RANGES, os.path.join(folder, "ip_ranges.parquet"))
-    _write(folder, "access_log-0001.parquet", [LINES[i] for i in (0, 2, 5, 3)])
-    _write(folder, "access_log-0002.parquet", [LINES[i] for i in (1, 4, 6, 7)])
-    exact = sorted(map(tuple, jobs.stream_sessions(spark, folder).collect()))
-    bounded = sorted(map(tuple, jobs.stream_sessions(spark, folder, keep_days=2).collect()))
-    assert bounded == exact
+    os.mkdir(os.path.join(folder, "access_log.parquet"))
+    for i, line in enumerate(LINES[:6]):
+        _write(folder, f"access_log.parquet/part-{i:04}.parquet", [line])
+    assert jobs.stream_ingest_access_logs(spark, folder).count() == 5
+    for i, line in enumerate(LINES[6:]):
+        _write(folder, f"access_log.parquet/part-1{i:03}.parquet", [line])
+    hits = ingest.hits(tables.access_log(spark, folder), tables.ip_ranges(spark, folder))
+    got = sorted(map(tuple, jobs.stream_sessions(spark, folder).collect()))
+    assert got == sorted(map(tuple, sessions.sessions(hits).collect()))
