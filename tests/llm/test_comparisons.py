@@ -2,11 +2,12 @@
 
 import random
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
 from logloom.llm.components import connected_components
-from logloom.llm.jaccard import Similarity, similar_groups
+from logloom.llm.jaccard import Similarity, connecting_links, similar_groups
 from logloom.llm.substrings import remove_repeats
 
 
@@ -57,6 +58,30 @@ def test_similar_groups(docs, similarity):
     assert found == linked(made_up_texts(), similarity.words, similarity.of_hundred)
 
 
+@pytest.mark.parametrize("homes", [1, 2])
+def test_links_within_a_crowd(homes):
+    """Few links connect the same sets as all similar pairs do."""
+    random = np.random.default_rng(4)
+    base = random.integers(0, 1 << 63, 60, np.uint64)
+    sets = [np.unique(np.where(random.random(60) < random.choice([0.02, 0.1, 0.3]), random.integers(0, 1 << 63, 60, np.uint64), base)) for _ in range(80)]
+    home = np.arange(80) % homes
+    links = connecting_links(np.arange(80), home, sets, Similarity())
+
+    def groups(pairs):
+        label = list(range(80))
+        for a, b in pairs:
+            label = [label[a] if x == label[b] else x for x in label]
+        return {tuple(i for i in range(80) if label[i] == x) for x in label}
+
+    def similar(a, b):
+        both = len(np.intersect1d(sets[a], sets[b]))
+        return 100 * both >= 80 * (len(sets[a]) + len(sets[b]) - both)
+
+    every = [(a, b) for a in range(80) for b in range(a) if (homes == 1 or home[a] != home[b]) and similar(a, b)]
+    assert all(similar(a, b) for a, b in links) and 0 < len(links) < 80 < len(every)
+    assert groups(links) == groups(every)
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(1, 30)] + [(50, 40), (40, 41), (7, 7), (60, 50)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
