@@ -65,8 +65,8 @@ def cohort_members(ud: DataFrame, spine: DataFrame, source: str = SOURCE, lookba
     * recent: its earliest active day within D-lookback..D is one of the last
       ``cohort_days`` days (D-2, D-1 or D);
     * converted: its earliest signed-up day within D-history..D is D.
-    With ``sliding_lookback=True`` the source and signup tests also look back
-    only ``lookback`` days.
+    With ``sliding_lookback=True`` each of the last ``cohort_days`` days looks back
+    ``lookback`` days of its own: an address is recent if it was new on one of them.
 
     An address can be a member on a day it is inactive (it was active on D-1
     or D-2), so every user day also proposes the next ``cohort_days - 1`` days
@@ -74,25 +74,28 @@ def cohort_members(ud: DataFrame, spine: DataFrame, source: str = SOURCE, lookba
     conditions per (ip, report day) in one pass, without exploding each row
     into every report day it affects.
     """
-    hist = lookback if sliding_lookback else history
+    previous = F.lag("day").over(Window.partitionBy("ip").orderBy("day"))
+    is_new = previous.isNull() | (F.datediff("day", previous) > lookback)
     actual = ud.select(
-        "ip", F.col("day").alias("d"), F.col("day").alias("data_day"), "first_referer", "signed_up")
+        "ip", F.col("day").alias("d"), F.col("day").alias("data_day"), "first_referer", "signed_up",
+        (F.when(is_new, F.col("day")) if sliding_lookback else F.col("day")).alias("recent_day"))
     proposals = [
         ud.select("ip", F.date_add("day", k).alias("d"), F.lit(None).cast("date").alias("data_day"),
-                  F.lit(None).cast("string").alias("first_referer"), F.lit(None).cast("boolean").alias("signed_up"))
+                  F.lit(None).cast("string").alias("first_referer"), F.lit(None).cast("boolean").alias("signed_up"),
+                  F.lit(None).cast("date").alias("recent_day"))
         for k in range(1, cohort_days)
     ]
     rows = actual
     for p in proposals:
         rows = rows.unionByName(p)
     order = F.unix_date("d")
-    w_hist = Window.partitionBy("ip").orderBy(order).rangeBetween(-hist, 0)
-    w_look = Window.partitionBy("ip").orderBy(order).rangeBetween(-lookback, 0)
+    w_hist = Window.partitionBy("ip").orderBy(order).rangeBetween(-history, 0)
+    w_look = Window.partitionBy("ip").orderBy(order).rangeBetween(-(cohort_days - 1 if sliding_lookback else lookback), 0)
     first_row = F.min(F.when(F.col("data_day").isNotNull(), F.struct("data_day", "first_referer"))).over(w_hist)
     evaluated = rows.select(
         "ip", "d",
         first_row.getField("first_referer").alias("first_referer"),
-        F.min("data_day").over(w_look).alias("first_day"),
+        F.min("recent_day").over(w_look).alias("first_day"),
         F.min(F.when(F.col("signed_up"), F.col("data_day"))).over(w_hist).alias("first_signup"),
     ).dropDuplicates(["ip", "d"])
     members = evaluated.where(

@@ -79,37 +79,27 @@ def session_summary(sessions_df: DataFrame, *keys: str) -> DataFrame:
 
 
 def transitions(hits: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
-    """Consecutive page pairs within sessions: day, ip, session_no, from_page, to_page.
+    """Consecutive page pairs within sessions: day, ip, session_no, from_page, to_page, n (how often; a pair may have several rows).
 
-    Hits are ordered by (ts, page, referer).  Pairs inside one second come
-    from the sorted hits of that second (bounded by what one address sends in
-    one second); pairs across seconds link the last hit of a second to the
-    first hit of the next second of the same session.
+    Hits are ordered by (ts, page, referer).  Pairs across seconds link the last
+    hit of a second to the first of the next one in the session.  Pairs within a
+    second come from counts of equal hits, whose window spans that second only,
+    so an address with very many hits is spread over many tasks.
     """
-    sec = hits.groupBy("day", "ip", "ts").agg(
-        F.sort_array(F.collect_list(F.struct("page", "referer"))).alias("_hits")
-    )
-    sec = number_seconds(sec, gap_seconds)
+    numbered = sessionized_seconds(hits, gap_seconds)
     w = Window.partitionBy("day", "ip").orderBy("ts")
-    last_page = F.element_at("_hits", -1).getField("page")
-    first_page = F.element_at("_hits", 1).getField("page")
-    across = F.when(
-        F.lag("session_no").over(w) == F.col("session_no"),
-        F.array(F.struct(F.lag(last_page).over(w).alias("from_page"), first_page.alias("to_page"))),
-    ).otherwise(F.array().cast("array<struct<from_page:string,to_page:string>>"))
-    within = F.transform(
-        F.sequence(F.lit(1), F.size("_hits") - 1),
-        lambda i: F.struct(
-            F.element_at("_hits", i).getField("page").alias("from_page"),
-            F.element_at("_hits", i + 1).getField("page").alias("to_page"),
-        ),
-    )
-    within = F.when(F.size("_hits") > 1, within).otherwise(
-        F.array().cast("array<struct<from_page:string,to_page:string>>"))
-    pairs = sec.select("day", "ip", "session_no", F.concat(across, within).alias("_pairs"))
-    return pairs.select("day", "ip", "session_no", F.explode("_pairs").alias("_p")).select(
-        "day", "ip", "session_no", F.col("_p.from_page").alias("from_page"), F.col("_p.to_page").alias("to_page")
-    )
+    across = numbered.select(
+        "day", "ip", "session_no", F.lag("last_page").over(w).alias("from_page"), F.col("first_page").alias("to_page"),
+        F.lit(1).cast("bigint").alias("n"), F.lag("session_no").over(w).alias("_previous"),
+    ).where(F.col("_previous") == F.col("session_no")).drop("_previous")
+
+    equal = hits.groupBy("day", "ip", "ts", "page", "referer").agg(F.count(F.lit(1)).alias("_hits"))
+    following = F.lead("page").over(Window.partitionBy("day", "ip", "ts").orderBy("page", "referer"))
+    steps = F.array(F.struct(F.col("page").alias("to_page"), (F.col("_hits") - 1).alias("n")),
+                    F.struct(F.col("_next").alias("to_page"), F.lit(1).cast("bigint").alias("n")))
+    within = equal.withColumn("_next", following).select("day", "ip", "ts", F.col("page").alias("from_page"), F.inline(steps))
+    within = within.where(F.col("to_page").isNotNull() & (F.col("n") > 0))
+    return within.join(numbered.select("day", "ip", "ts", "session_no"), ["day", "ip", "ts"]).select(across.columns).union(across)
 
 
 def sessionize(hits: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:

@@ -91,6 +91,25 @@ class Inputs:
         layers.ensure_user_days(self.spark, self.root, *self.span)
         return layers.read_user_days(self.spark, self.root)
 
+    def between(self, start: dt.date | None, end: dt.date | None) -> tuple[dt.date, dt.date]:
+        """A range of report days; the whole log where an end is not given."""
+        return start or self.span[0], end or self.span[1]
+
+    def hits_between(self, start: dt.date, end: dt.date) -> DataFrame:
+        """Stored hits of [start, end]; only these days are ingested if they aren't stored."""
+        layers.ensure_hits(self.spark, self.root, self.raw, self.ranges, start, end, days_per_batch=self.batch_days)
+        return layers.read_hits(self.spark, self.root, start, end)
+
+    def sessions_between(self, start: dt.date, end: dt.date) -> DataFrame:
+        self.hits_between(start, end)
+        layers.ensure_sessions(self.spark, self.root, start, end)
+        return layers.read_sessions(self.spark, self.root, start, end)
+
+    def user_days_between(self, start: dt.date, end: dt.date) -> DataFrame:
+        self.hits_between(start, end)
+        layers.ensure_user_days(self.spark, self.root, start, end)
+        return layers.read_user_days(self.spark, self.root, start, end)
+
     @cached_property
     def visits(self) -> DataFrame:
         return profiles.visits(self.hits)

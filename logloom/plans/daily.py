@@ -66,10 +66,8 @@ def compute_families(inp: Inputs, days: list[dt.date]) -> None:
     families.write_family(streak.join(refs, "day", "left"), root, families.REFERER_STREAK, days)
 
 
-def _complete_days(inp: Inputs) -> set[dt.date]:
-    root = inp.store()
-    sets = [set(store.stored_days(inp.spark, families.family_path(root, f))) for f in families.FAMILY_COLUMNS]
-    return set.intersection(*sets) if sets else set()
+def _family_times(inp: Inputs) -> list[dict[dt.date, int]]:
+    return [store.stored_times(inp.spark, families.family_path(inp.store(), f)) for f in families.FAMILY_COLUMNS]
 
 
 def run_days(inp: Inputs, start: dt.date, end: dt.date, force=()) -> DataFrame:
@@ -82,12 +80,12 @@ def run_days(inp: Inputs, start: dt.date, end: dt.date, force=()) -> DataFrame:
         layers.ensure_hits(spark, root, inp.raw, inp.ranges, hist_lo, hist_hi, days_per_batch=inp.batch_days)
         layers.ensure_user_days(spark, root, hist_lo, hist_hi)
         layers.ensure_sessions(spark, root, max(first, start), hist_hi)
-    done = _complete_days(inp)
-    pending = sorted({d for d in layers.dates(start, end) if d not in done} | set(force))
+    hit_times, days = store.stored_times(spark, layers.hits_path(root)), layers.dates(start, end)
+    pending = sorted(set(force).union(*(store.outdated(f, hit_times, days, HISTORY_DAYS) for f in _family_times(inp))))
     compute_families(inp, pending)
     # Merge every day whose families changed or whose merged row is missing.
-    merged_days = set(store.stored_days(spark, metrics_path(root)))
-    to_merge = sorted(set(pending) | {d for d in layers.dates(start, end) if d not in merged_days})
+    merged_times = store.stored_times(spark, metrics_path(root))
+    to_merge = sorted(set(pending).union(*(store.outdated(merged_times, f, days) for f in _family_times(inp))))
     if to_merge:
         spine = _days_df(spark, to_merge)
         store.write_days(families.merged(spark, root, spine, to_merge[0], to_merge[-1]), metrics_path(root), to_merge)
@@ -196,10 +194,10 @@ def metrics_report(spark: SparkSession, data_dir: str, start=None, end=None) ->
 def stored_profile_results(inp: Inputs) -> DataFrame:
     """Stored per-day profile results, exporting the days not stored yet."""
     path = profile_results_path(inp.store())
-    have = set(store.stored_days(inp.spark, path))
-    missing = [d for d in layers.dates(*inp.span) if d not in have]
+    hits = inp.hits
+    hit_times = store.stored_times(inp.spark, layers.hits_path(inp.root))
+    missing = store.outdated(store.stored_times(inp.spark, path), hit_times, layers.dates(*inp.span), LIKER_DAYS)
     if missing:
-        hits = inp.hits
         day_set = _days_df(inp.spark, missing)
         store.export_json(profile_results(hits, day_set).join(F.broadcast(day_set), "day", "left_semi"), path, missing)
     return store.read_days(inp.spark, path, schemas.PROFILE_RESULTS, fmt="json")
@@ -226,19 +224,20 @@ def state_path(root: str) -> str:
     return f"{root}/lifecycle_state"
 
 
-def _snapshots(spark: SparkSession, path: str) -> list[dt.date]:
+def _snapshots(spark: SparkSession, path: str) -> dict[dt.date, int]:
+    """The complete snapshots, and when each was written."""
     jvm = spark.sparkContext._jvm
     Path = jvm.org.apache.hadoop.fs.Path
     p = Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(p):
-        return []
-    out = []
+        return {}
+    out = {}
     for st in fs.listStatus(p):
         name = st.getPath().getName()
         if name.startswith("after=") and fs.exists(Path(st.getPath(), "_SUCCESS")):
-            out.append(dt.date.fromisoformat(name[6:]))
-    return sorted(out)
+            out[dt.date.fromisoformat(name[6:])] = fs.getFileStatus(Path(st.getPath(), "_SUCCESS")).getModificationTime()
+    return out
 
 
 STATE_SCHEMA = ("ip string, first_day date, last_day date, active_days bigint, "
@@ -261,8 +260,11 @@ def lifecycle_state_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     layers.ensure_hits(spark, root, inp.raw, inp.ranges, first, last, days_per_batch=inp.batch_days)
     layers.ensure_user_days(spark, root, first, last)
     path = state_path(root)
-    done = [d for d in _snapshots(spark, path) if first <= d <= last]
-    state_day = done[-1] if done else None
+    # A snapshot holds as long as no user day it covers was written after it.
+    changed = store.stored_times(spark, layers.user_days_path(root))
+    done = [d for d, written in _snapshots(spark, path).items()
+            if first <= d <= last and written >= max((t for day, t in changed.items() if day <= d), default=0)]
+    state_day = max(done, default=None)
     for d in layers.dates(first, last):
         if state_day is not None and d <= state_day:
             continue

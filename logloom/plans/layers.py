@@ -1,8 +1,10 @@
 """The stored layers every job builds on: hits, rejected lines, user days, sessions.
 
 Each layer is a day-partitioned table under the store of one data folder.
-``ensure_*`` computes only the days a layer lacks, from the layer below it,
-so the raw lines are parsed once per day however many jobs read the hits.
+``ensure_*`` computes only the days that a layer lacks or that are older than
+what they are built from, so the raw lines are parsed once per day however many
+jobs read the hits.  A day whose log hasn't arrived is not stored, and a log
+file written anew is read again.
 """
 
 from __future__ import annotations
@@ -54,9 +56,16 @@ def dates(start: dt.date, end: dt.date) -> list[dt.date]:
     return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
 
 
-def _missing(spark: SparkSession, path: str, start: dt.date, end: dt.date, force=()) -> list[dt.date]:
-    have = set(store.stored_days(spark, path))
-    return sorted({d for d in dates(start, end) if d not in have} | set(force))
+def arrivals(raw: DataFrame, start: dt.date, end: dt.date) -> dict[dt.date, int]:
+    """The days of [start, end] that have log lines, and when their newest input file was written (milliseconds)."""
+    written = F.unix_millis(F.col("_metadata.file_modification_time")).alias("written")
+    days = raw.select("day", written).where(F.col("day").between(start, end)).groupBy("day").agg(F.max("written").alias("written"))
+    return {r["day"]: r["written"] for r in days.collect()}
+
+
+def _outdated(spark: SparkSession, path: str, inputs: dict[dt.date, int], start: dt.date, end: dt.date, force=()) -> list[dt.date]:
+    days = [d for d in inputs if start <= d <= end]
+    return sorted(set(store.outdated(store.stored_times(spark, path), inputs, days)) | set(force))
 
 
 def ingest_days(spark: SparkSession, root: str, raw: DataFrame, ranges: DataFrame, days,
@@ -74,15 +83,16 @@ def ingest_days(spark: SparkSession, root: str, raw: DataFrame, ranges: DataFram
         # Parse once for both outputs; a lost cached block is recomputed from the scan.
         lines = ingest.classified_lines(part).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            store.write_days(ingest.hits_from_classified(lines, ranges), hits_path(root), batch)
+            # Hits come last: they mark the day as done, for both tables.
             store.write_days(ingest.rejected_from_classified(lines), rejected_path(root), batch)
+            store.write_days(ingest.hits_from_classified(lines, ranges), hits_path(root), batch)
         finally:
             lines.unpersist()
 
 
 def ensure_hits(spark: SparkSession, root: str, raw: DataFrame, ranges: DataFrame,
                 start: dt.date, end: dt.date, force=(), days_per_batch: int = DAYS_PER_BATCH) -> None:
-    todo = _missing(spark, hits_path(root), start, end, force)
+    todo = _outdated(spark, hits_path(root), arrivals(raw, start, end), start, end, force)
     if todo:
         ingest_days(spark, root, raw, ranges, todo, days_per_batch)
 
@@ -92,8 +102,8 @@ def read_hits(spark: SparkSession, root: str, start=None, end=None) -> DataFrame
 
 
 def ensure_user_days(spark: SparkSession, root: str, start: dt.date, end: dt.date, force=()) -> None:
-    """Store the user days of [start, end] that are missing (and those in ``force``) from stored hits."""
-    todo = _missing(spark, user_days_path(root), start, end, force)
+    """Store the user days of [start, end] that are missing or older than their hits (and those in ``force``)."""
+    todo = _outdated(spark, user_days_path(root), store.stored_times(spark, hits_path(root)), start, end, force)
     if todo:
         hits = read_hits(spark, root, todo[0], todo[-1]).where(F.col("day").isin(todo))
         store.write_days(lifecycle.user_days(hits), user_days_path(root), todo)
@@ -104,7 +114,7 @@ def read_user_days(spark: SparkSession, root: str, start=None, end=None) -> Data
 
 
 def ensure_sessions(spark: SparkSession, root: str, start: dt.date, end: dt.date, force=()) -> None:
-    todo = _missing(spark, sessions_path(root), start, end, force)
+    todo = _outdated(spark, sessions_path(root), store.stored_times(spark, hits_path(root)), start, end, force)
     if todo:
         hits = read_hits(spark, root, todo[0], todo[-1]).where(F.col("day").isin(todo))
         store.write_days(sessions.sessions(hits), sessions_path(root), todo)

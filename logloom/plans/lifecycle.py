@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from logloom import schemas
 from logloom.functions import logline
+from logloom.functions.dates import date_range
 from logloom.operators import geo, lifecycle
 from logloom.plans import families
 from logloom.plans import layers
@@ -33,11 +34,19 @@ SELECT day, ip, first_referer, signed_up FROM user_days
 """
 
 
-def lifecycle_metrics_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New users, lost users and social-referral signup conversion per log day; stores the family."""
+def lifecycle_metrics_daily(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """New users, lost users and social-referral signup conversion per day of [start, end]; stores the family.
+
+    Reads the user days from fifteen days before the first report day on.
+    """
     inp = Inputs(spark, data_dir)
-    result = lifecycle.lifecycle_metrics(inp.user_days, inp.spine)
-    families.write_family(result, inp.store(), families.LIFECYCLE, inp.spine)
+    if inp.span is None:
+        return lifecycle.lifecycle_metrics(inp.user_days, inp.spine)
+    start, end = inp.between(start, end)
+    days = date_range(spark, start, end)
+    user_days = inp.user_days_between(start - dt.timedelta(days=lifecycle.HISTORY_DAYS), end)
+    result = lifecycle.lifecycle_metrics(user_days, days)
+    families.write_family(result, inp.store(), families.LIFECYCLE, days)
     return result
 
 

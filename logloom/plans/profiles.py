@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom import schemas
+from logloom.functions.dates import date_range
 from logloom.operators import likes, profiles, traffic
 from logloom.plans import families
 from logloom.plans.common import Inputs
@@ -41,12 +44,17 @@ def profile_results(hits: DataFrame, spine: DataFrame) -> DataFrame:
     return hits_rows.unionByName(users_rows).unionByName(top_rows).unionByName(like_rows)
 
 
-def profile_metrics_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-day profile results, exported as one JSON line per (day, kind, key)."""
+def profile_metrics_daily(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Profile results per day of [start, end], exported as one JSON line per (day, kind, key)."""
     inp = Inputs(spark, data_dir)
     path = profile_results_path(inp.store())
-    store.export_json(profile_results(inp.hits, inp.spine), path, inp.spine)
-    return store.read_days(spark, path, schemas.PROFILE_RESULTS, fmt="json")
+    if inp.span is None:
+        return profile_results(inp.hits, inp.spine)
+    start, end = inp.between(start, end)
+    days = date_range(spark, start, end)
+    hits = inp.hits_between(start - dt.timedelta(days=likes.LIKER_DAYS - 1), end)
+    store.export_json(profile_results(hits, days).where(F.col("day") >= start), path, days)
+    return store.read_days(spark, path, schemas.PROFILE_RESULTS, start, end, fmt="json")
 
 
 _VISITS_CTE = r"""
@@ -182,12 +190,17 @@ def referer_streak_metrics(hits: DataFrame, sessions_df: DataFrame, spine: DataF
     )
 
 
-def referer_streak_metrics_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Session referers and the three-day like streak per log day; stores the family."""
+def referer_streak_metrics_daily(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Session referers and the three-day like streak per day of [start, end]; stores the family."""
     inp = Inputs(spark, data_dir)
-    result = referer_streak_metrics(inp.hits, inp.sessions, inp.spine)
-    families.write_family(result, inp.store(), families.REFERER_STREAK, inp.spine)
-    return families.read_family(spark, inp.store(), families.REFERER_STREAK)
+    if inp.span is None:
+        return referer_streak_metrics(inp.hits, inp.sessions, inp.spine)
+    start, end = inp.between(start, end)
+    days = date_range(spark, start, end)
+    hits = inp.hits_between(start - dt.timedelta(days=likes.STREAK_DAYS - 1), end)
+    result = referer_streak_metrics(hits, inp.sessions_between(start, end), days)
+    families.write_family(result, inp.store(), families.REFERER_STREAK, days)
+    return families.read_family(spark, inp.store(), families.REFERER_STREAK, start, end)
 
 
 REFERER_STREAK_METRICS_DAILY_SQL = with_ctes(SESSIONS_CTE, SPINE_CTE, STREAK_BODY, r"""

@@ -216,7 +216,7 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often visitors went from one page to the next within a session."""
     t = sess_ops.transitions(Inputs(spark, data_dir).hits)
     return t.groupBy("day", "from_page", "to_page").agg(
-        F.count(F.lit(1)).alias("transitions"),
+        F.sum("n").alias("transitions"),
         F.count_distinct("ip", "session_no").alias("sessions"),
     )
 

@@ -63,22 +63,37 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def stored_days(spark: SparkSession, path: str) -> list[dt.date]:
-    """Days with a partition in the table (metadata listing only, no data read)."""
+def stored_times(spark: SparkSession, path: str) -> dict[dt.date, int]:
+    """When each stored day was last written, in milliseconds (metadata listing only, no data read).
+
+    One job writes all files of a day, so any one of them tells whether the
+    day was written before or after the tables it is built from.
+    """
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(p):
-        return []
-    out = []
+        return {}
+    out = {}
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("day="):
-            try:
-                out.append(dt.date.fromisoformat(name[4:]))
-            except ValueError:
-                continue
-    return sorted(out)
+            files = fs.listStatus(status.getPath())
+            if len(files):
+                out[dt.date.fromisoformat(name[4:])] = files[0].getModificationTime()
+    return out
+
+
+def stored_days(spark: SparkSession, path: str) -> list[dt.date]:
+    """Days with a partition in the table."""
+    return sorted(stored_times(spark, path))
+
+
+def outdated(built: dict[dt.date, int], inputs: dict[dt.date, int], days: Iterable[dt.date], history: int = 0) -> list[dt.date]:
+    """The days not built yet, or built before an input of that day or of the ``history`` days before it was written."""
+    def newest(day: dt.date) -> int:
+        return max(inputs.get(day - dt.timedelta(days=k), 0) for k in range(history + 1))
+    return sorted(d for d in set(days) if d not in built or built[d] < newest(d))
 
 
 def read_days(spark: SparkSession, path: str, schema: T.StructType,

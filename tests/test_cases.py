@@ -169,6 +169,23 @@ def test_conversion_cohort(spark):
     assert "u8" not in sliding
 
 
+def test_sliding_lookback_moves_with_each_day(spark):
+    """A visitor of D-15 and D-2 was not new on D-2; one of D-2 alone was."""
+    rows = [(D - dt.timedelta(days=b), ip, "https://www.facebook.com/", False) for b, ip in [(15, "back"), (2, "back"), (2, "fresh")]]
+    ud = spark.createDataFrame(rows, "day date, ip string, first_referer string, signed_up boolean")
+    spine = spark.createDataFrame([(D,)], "day date")
+    assert {r.ip for r in lifecycle.cohort_members(ud, spine).collect()} == {"back", "fresh"}
+    assert {r.ip for r in lifecycle.cohort_members(ud, spine, sliding_lookback=True).collect()} == {"fresh"}
+
+
+def test_transitions_of_one_busy_address(spark):
+    """One address sends a, a, b in each of 100 seconds: a-a and a-b each time, b-a between seconds."""
+    rows = [(D, "192.0.2.1", MIDNIGHT + s, page, "-", "X") for s in range(100) for page in ("/b", "/a", "/a")]
+    hits = spark.createDataFrame(rows, "day date, ip string, ts bigint, page string, referer string, country string")
+    found = sessions.transitions(hits).groupBy("from_page", "to_page").sum("n").collect()
+    assert {(a, b): n for a, b, n in found} == {("/a", "/a"): 100, ("/a", "/b"): 100, ("/b", "/a"): 99}
+
+
 LIKE_ROWS = [
     (0, "A", "/id1?like=1"), (0, "A", "/id1?like=1"), (1, "B", "/id1?like=1"), (2, "A", "/id1?like=1"),
     (3, "C", "/id1?like=1"), (0, "B", "/id2?like=1"), (0, "A", "/id2?like=1"), (1, "C", "/id2?like=1&x=1"),
