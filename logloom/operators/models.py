@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.dates import hour_of_day
-from logloom.functions.pages import SIGNUP_PAGE, is_like, is_profile_visit
+from logloom.functions.pages import is_like, is_profile_visit
 
 ADDRESS_FEATURES = [
     "log_requests", "requests_per_active_hour", "active_hours", "distinct_page_share", "profile_share",
@@ -77,13 +77,15 @@ def cluster_addresses(features: DataFrame, k: int = 4, seed: int = 7) -> DataFra
 
 
 VISITOR_DAY_FEATURES = ["hits", "pages", "profile_visits", "likes", "sessions", "seconds", "social_referer",
-                        "days_seen_before", "signed_before"]
+                        "days_seen", "signed_up_before"]
 
 
 def visitor_day_features(hits: DataFrame, sessions_df: DataFrame, user_days: DataFrame) -> DataFrame:
-    """Per (day, ip): behaviour that day, history before it, and the label (signed up that day)."""
-    # The signup page itself is the label, so it is left out of the behaviour.
-    h = hits.where(F.col("page") != SIGNUP_PAGE).groupBy("day", "ip").agg(
+    """Per (day, ip): totals of the visitor's behaviour on all earlier days, and the label (signed up that day).
+
+    Nothing of the scored day itself is a feature; a first visit has zeros.
+    """
+    h = hits.groupBy("day", "ip").agg(
         F.count(F.lit(1)).alias("hits"),
         F.count_distinct("page").alias("pages"),
         F.count_if(is_profile_visit(F.col("page"))).alias("profile_visits"),
@@ -91,26 +93,23 @@ def visitor_day_features(hits: DataFrame, sessions_df: DataFrame, user_days: Dat
     )
     s = sessions_df.groupBy("day", "ip").agg(
         F.count(F.lit(1)).alias("sessions"), F.sum(F.col("end_ts") - F.col("start_ts")).alias("seconds"))
-    w = Window.partitionBy("ip").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    u = user_days.select(
-        "day", "ip",
-        F.col("first_referer").contains("facebook").cast("double").alias("social_referer"),
-        F.count(F.lit(1)).over(w).cast("double").alias("days_seen_before"),
-        F.coalesce(F.max(F.col("signed_up").cast("int")).over(w), F.lit(0)).cast("double").alias("signed_before"),
-        F.col("signed_up").cast("double").alias("label"),
-    )
-    return u.join(h, ["day", "ip"], "left").join(s, ["day", "ip"], "left").select(
-        "day", "ip", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in VISITOR_DAY_FEATURES[:6]],
-        "social_referer", "days_seen_before", "signed_before", "label")
+    days = user_days.join(h, ["day", "ip"], "left").join(s, ["day", "ip"], "left").withColumns({
+        "social_referer": F.col("first_referer").contains("facebook").cast("int"),
+        "days_seen": F.lit(1), "signed_up_before": F.col("signed_up").cast("int")})
+    earlier = Window.partitionBy("ip").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    return days.select(
+        "day", "ip", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).cast("double").alias(c) for c in VISITOR_DAY_FEATURES],
+        F.col("signed_up").cast("double").alias("label"))
 
 
-def signup_propensity(features: DataFrame, train_fraction: float = 0.8, seed: int = 11):
-    """Logistic regression on visitor-day features, split by address hash.
+def signup_propensity(features: DataFrame, train_fraction: float = 0.8):
+    """Logistic regression on visitor-day features, trained on the first days and tested on the later ones.
 
     Returns (scored DataFrame with ``score`` and ``in_training``, held-out AUC).
     """
-    bucket = (F.abs(F.xxhash64(F.lit(seed), F.col("ip"))) % 1000) / 1000.0
-    data = features.withColumn("in_training", bucket < train_fraction)
+    days = features.agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    split = days.select(F.date_add("first", (F.datediff("last", "first") * train_fraction).cast("int"))).first()[0]
+    data = features.withColumn("in_training", F.col("day") <= F.lit(split))
     assembler = VectorAssembler(inputCols=VISITOR_DAY_FEATURES, outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="_features", labelCol="label", maxIter=50, regParam=0.01)

@@ -22,7 +22,7 @@ def crawler_clustering(spark: SparkSession, data_dir: str, k: int = 4) -> DataFr
 
 
 def signup_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Signup score of every visitor-day from a model trained on 80% of addresses.
+    """Signup score of every visitor-day from a model of earlier behaviour, trained on the first 80% of the days.
 
     Columns: day, ip, label (signed up that day), score, in_training, and the
     held-out area under the ROC curve (the same on every row).

@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from logloom import schemas
 from logloom.operators import models
 from logloom.plans import models as model_plan
 
@@ -39,3 +40,18 @@ def test_signup_model_scores_every_visitor_day(spark):
                      F.first("held_out_auc").alias("auc")).first()
     assert row.n > 0 and 0.0 <= row.lo <= row.hi <= 1.0
     assert 0.0 <= row.auc <= 1.0
+
+
+def test_signup_model_finds_a_known_signal(spark):
+    """Made-up visitors: those who liked a profile on their first day sign up on their second, others don't."""
+    start = dt.date(2024, 1, 1)
+    hits, days, sessions = [], [], []
+    for i in range(300):
+        likes, first = i % 3 == 0, start + dt.timedelta(days=i % 20)
+        for day, page in ((first, "/id1?like=1" if likes else "/id1"), (first + dt.timedelta(days=1), "/a")):
+            hits.append((day, f"ip{i}", 0, page, "-", "X"))
+            days.append((day, f"ip{i}", "-", likes and day > first))
+            sessions.append((day, f"ip{i}", 1, 0, 0, 1, "-"))
+    tables = [spark.createDataFrame(rows, schema) for rows, schema in (
+        (hits, schemas.HITS), (sessions, schemas.SESSIONS), (days, schemas.USER_DAYS))]
+    assert models.signup_propensity(models.visitor_day_features(*tables))[1] > 0.95
