@@ -3,12 +3,16 @@
 Three kinds of secrets have a fixed form.  Others are just random strings.  For
 those, two character models, of random strings and of ordinary words, are
 counted from samples that the fixed forms label; a string whose character pairs
-are far more likely under the first model is reported as random.
+are far more likely under the first model is reported as random.  Keys are
+written in several alphabets, which all count the same in that model, however
+many samples each of them has.
 """
 
 from __future__ import annotations
 
 import math
+import string
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +27,24 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WORD = r"[^\x20\x09-\x0D]{8,}"
 KINDS = ("assign", "access", "hex", "random")
 
+# An assigned value looks like a key if it is long and has digits in three places; a year or a number at the end is one place.
+KEY_VALUE = r"^(?=.{20})[A-Za-z0-9+/_=-]*$"
+DIGITS_APART = r"[0-9][^0-9]+[0-9].*[^0-9][0-9]"
+
+# A sample belongs to the first alphabet that has all its characters.
+ALPHABETS = (
+    string.digits + "abcdef",
+    string.digits + "ABCDEF",
+    string.digits + string.ascii_lowercase,
+    string.digits + string.ascii_uppercase,
+    string.digits + string.ascii_letters,
+    string.digits + string.ascii_letters + "+/_=-",
+)
+
 SAMPLE_DOCUMENTS = 1_000
 LEAST_RATIO = 25.0
 BACK_OFF = 16
+LEAST_CHANCE = 1e-9
 _CODES = 128
 
 
@@ -55,39 +74,70 @@ def _groups(text: Column, pattern: str, group: int) -> Column:
     return F.regexp_extract_all(text, F.lit(rf"\G(?s)(.*?)({pattern})"), F.lit(group))
 
 
-def _pair_counts(strings: DataFrame) -> dict[int, int]:
-    """How often each pair of ASCII characters occurs in the column ``s``; at most 16,384 rows reach the driver."""
-    pairs = strings.where("length(s) > 1").select(F.explode(F.expr("transform(sequence(1, length(s) - 1), i -> ascii(substr(s, i, 1)) * 128 + ascii(substr(s, i + 1, 1)))")).alias("pair"))
-    return {r["pair"]: r["count"] for r in pairs.where(F.col("pair").between(0, _CODES**2 - 1)).groupBy("pair").count().collect()}
+def _pair_counts(strings: DataFrame, group: Column) -> dict[int, dict[int, int]]:
+    """How often each pair of ASCII characters occurs in the column ``s``, by group; at most 16,384 rows of each reach the driver."""
+    pairs = strings.where("length(s) > 1").select(group.alias("group"), F.explode(F.expr("transform(sequence(1, length(s) - 1), i -> ascii(substr(s, i, 1)) * 128 + ascii(substr(s, i + 1, 1)))")).alias("pair"))
+    counts: dict[int, dict[int, int]] = defaultdict(dict)
+    for r in pairs.where(F.col("pair").between(0, _CODES**2 - 1)).groupBy("group", "pair").count().collect():
+        counts[r["group"]][r["pair"]] = r["count"]
+    return counts
+
+
+def _alphabet(s: Column) -> Column:
+    """Index of the first alphabet that has all characters of a string; the last one takes the rest."""
+    return F.coalesce(*(F.when(F.translate(s, characters, "") == "", k) for k, characters in enumerate(ALPHABETS)), F.lit(len(ALPHABETS) - 1))
+
+
+def _random_chances(counts: dict[int, dict[int, int]]) -> list[float]:
+    """Probability of each character after another in a random string, whose alphabet may be any with equal chances.
+
+    Where an alphabet has few samples, all its characters are taken as equally likely.
+    """
+    chances, weights = [0.0] * _CODES**2, [0.0] * _CODES
+    for k, characters in enumerate(ALPHABETS):
+        codes, found = [ord(c) for c in characters], counts.get(k, {})
+        for a in codes:
+            seen = sum(found.get(a * _CODES + b, 0) for b in codes)
+            weights[a] += 1 / len(codes)
+            for b in codes:
+                chances[a * _CODES + b] += (found.get(a * _CODES + b, 0) + BACK_OFF / len(codes)) / (seen + BACK_OFF) / len(codes)
+    return [x / weights[p // _CODES] if x else LEAST_CHANCE for p, x in enumerate(chances)]
+
+
+def _ordinary_chances(counts: dict[int, int]) -> list[float]:
+    """Probability of each character after another in ordinary words.
+
+    Where a character was rarely seen, the model falls back on how frequent the next one is anywhere.
+    """
+    before, after = [0] * _CODES, [0] * _CODES
+    for pair, n in counts.items():
+        before[pair // _CODES] += n
+        after[pair % _CODES] += n
+    total = sum(before)
+    alone = [(n + 0.5) / (total + 0.5 * _CODES) for n in after]
+    return [(counts.get(p, 0) + BACK_OFF * alone[p % _CODES]) / (before[p // _CODES] + BACK_OFF) for p in range(_CODES**2)]
 
 
 def character_ratios(random: DataFrame, ordinary: DataFrame) -> list[float]:
     """Log-likelihood ratio of every character pair, from samples ``(s string)`` of random strings and of ordinary words."""
-    models = []
-    for counts in (_pair_counts(random), _pair_counts(ordinary)):
-        before, after = [0] * _CODES, [0] * _CODES
-        for pair, n in counts.items():
-            before[pair // _CODES] += n
-            after[pair % _CODES] += n
-        total = sum(before)
-        # Where a character was rarely seen, the model falls back on how frequent the next one is anywhere.
-        alone = [(n + 0.5) / (total + 0.5 * _CODES) for n in after]
-        models.append([math.log((counts.get(p, 0) + BACK_OFF * alone[p % _CODES]) / (before[p // _CODES] + BACK_OFF)) for p in range(_CODES**2)])
-    return [a - b for a, b in zip(*models, strict=True)]
+    chances = _random_chances(_pair_counts(random, _alphabet(F.col("s")))), _ordinary_chances(_pair_counts(ordinary, F.lit(0)).get(0, {}))
+    return [math.log(a / b) for a, b in zip(*chances, strict=True)]
 
 
 def labelled_samples(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> tuple[DataFrame, DataFrame]:
     """Random strings, as found by the fixed forms, and ordinary words.
 
-    Each comes from at most ``documents`` rows of ``docs``, chosen by a hash of doc_id.
+    The first are all distinct keys of ``docs``, assigned values that look like
+    keys included.  The words come from at most ``documents`` rows, chosen by a
+    hash of doc_id.
     """
     texts = docs.where("text is not null").select("doc_id", "text")
     form = f"{HEX_KEY}|{ACCESS_KEY}"
-    order = F.xxhash64("doc_id"), F.col("doc_id")
-    random = texts.where(F.col("text").rlike(form)).orderBy(*order).limit(documents)
-    ordinary = texts.orderBy(*order).limit(documents)
+    values = F.filter(F.regexp_extract_all("text", F.lit(ASSIGNMENT), F.lit(1)), lambda v: v.rlike(KEY_VALUE) & v.rlike(DIGITS_APART))
+    random = texts.where(F.col("text").rlike(f"{form}|{ASSIGNMENT}")).select(F.explode(F.concat(F.regexp_extract_all("text", F.lit(form), F.lit(0)), values)).alias("s")).distinct()
+    ordinary = texts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents).select(F.regexp_replace("text", ASSIGNMENT, " ").alias("text"))
     words = ordinary.select(F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("s")).where(~F.col("s").rlike(form))
-    return random.select(F.explode(F.regexp_extract_all("text", F.lit(form), F.lit(0))).alias("s")), words
+    return random, words
 
 
 def random_strings(text: Column, ratios: list[float], known: Column) -> Column:
