@@ -1,8 +1,8 @@
 """Score documents by masked pseudo-likelihood: how well each word fits the words on both sides of it.
 
 The network looks at two words before and two after a masked word, and predicts
-the word in two steps: one of 128 classes from this context, then a member of the
-class by how frequent it is.  Each frequent word is a member by itself.  Rare words share
+the word in two steps, both from this context: first one of 128 classes, then a
+member of the class.  Each frequent word is a member by itself.  Rare words share
 members; how likely a rare word is within its member follows from its count in
 the corpus, kept in a table that has every word.
 
@@ -170,6 +170,8 @@ class Network:
         """One step of gradient descent on a minibatch; ``squares`` holds the squared gradients of all steps so far."""
         x = self._input(around)
         back = _descend(self.classes, squares.classes, self.class_bias, x, members // MEMBERS)
+        for k, at in _groups(members // MEMBERS):
+            back[at] += _descend(self.members[k], squares.members[k], self.member_bias[k], x[at], members[at] % MEMBERS)
         words, inverse = np.unique(around, return_inverse=True)
         back = back.reshape(-1, DIMENSIONS)
         gradient = np.stack([np.bincount(inverse.ravel(), column, len(words)) for column in back.T], 1).astype(np.float32)
