@@ -31,7 +31,6 @@ SHARED_MEMBERS = CLASSES * MEMBERS - OWN_MEMBERS
 LOCAL_WORDS = 1 << 18
 DIMENSIONS = 8
 OFFSETS = (-2, -1, 1, 2)
-MASKED_EVERY = 8
 MINIBATCH = 8192
 RATE = 0.3
 SCORED_BYTES = 1 << 18
@@ -215,7 +214,7 @@ def learn_vocabulary(docs: DataFrame) -> Vocabulary:
 
 
 def learn_network(docs: DataFrame, vocabulary: Vocabulary) -> Network:
-    """Train on every eighth word of all documents, which word being set by the document's own length, and average the tasks' networks."""
+    """Train on every word of all documents, each masked in turn, and average the tasks' networks."""
     lookup = vocabulary.lookup()
 
     def train(found: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,14 +224,12 @@ def learn_network(docs: DataFrame, vocabulary: Vocabulary) -> Network:
             for part in slices(batch.column(1)):
                 hashes, first = word_hashes(part)
                 members = lookup.find(hashes)[0]
-                around, counts = contexts(members, first), np.diff(first)
-                inside = np.arange(len(members)) - np.repeat(first[:-1], counts)
-                masked = np.flatnonzero(inside % MASKED_EVERY == np.repeat(counts, counts) % MASKED_EVERY)
-                order = np.random.default_rng(len(masked)).permutation(masked)
+                around = contexts(members, first)
+                order = np.random.default_rng(len(members)).permutation(len(members))
                 for k in range(0, len(order), MINIBATCH):
                     at = order[k : k + MINIBATCH]
                     network.learn(around[at], members[at], squares)
-                seen += len(masked)
+                seen += len(members)
         if seen:
             weights = network.flat()
             blocks = [weights[k : k + _BLOCK].tobytes() for k in range(0, len(weights), _BLOCK)]
