@@ -34,6 +34,7 @@ OFFSETS = (-2, -1, 1, 2)
 MINIBATCH = 8192
 RATE = 0.3
 SCORED_BYTES = 1 << 18
+TRAINED_BYTES = 2 << 20
 
 # What is added to every word's count; a word that the corpus doesn't have counts this much.
 UNSEEN = 0.5
@@ -188,7 +189,7 @@ def learn_vocabulary(docs: DataFrame) -> Vocabulary:
 
     def count(found: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches(found):
-            for part in slices(batch.column(1)):
+            for part in slices(batch.column(1), TRAINED_BYTES):
                 words, n = np.unique(word_hashes(part)[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n)], names=["word", "n"])
 
@@ -221,7 +222,7 @@ def learn_network(docs: DataFrame, vocabulary: Vocabulary) -> Network:
         network, seen = Network.initial(lookup.totals), 0
         squares = network.with_weights(np.ones(len(network.flat()), np.float32))
         for batch in batches(found):
-            for part in slices(batch.column(1)):
+            for part in slices(batch.column(1), TRAINED_BYTES):
                 hashes, first = word_hashes(part)
                 members = lookup.find(hashes)[0]
                 around = contexts(members, first)

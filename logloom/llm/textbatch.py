@@ -1,6 +1,6 @@
 """Vectorised text helpers for Arrow batches: word spans, word hashes and n-gram hashes.
 
-Batches are cut into slices of a few megabytes, so a task's memory depends on
+Batches are cut into slices of a few hundred kilobytes, so a task's memory depends on
 the longest single text and not on how many rows Spark puts into a batch.
 """
 
@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 18
 
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 _GRAM_MULTIPLIER = 0xC2B2AE3D27D4EB4F | 1
@@ -26,7 +26,7 @@ class PowerTable:
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if n > len(self.up):
-            size = max(n, SLICE_BYTES)
+            size = n + n // 4
             steps = np.full(size, self._base, np.uint64)
             steps[0] = 1
             self.up = np.multiply.accumulate(steps)
@@ -35,7 +35,37 @@ class PowerTable:
         return self.up[:n], self.down[:n]
 
 
-_byte_powers, _word_powers = PowerTable(_MULTIPLIER), PowerTable(_GRAM_MULTIPLIER)
+_PRIME_BITS = np.uint64(31)
+_PRIME = np.uint64((1 << 31) - 1)
+
+
+def _modulo(x: np.ndarray) -> np.ndarray:
+    """Remainders of 62-bit numbers by 2^31 - 1, which the number itself may stand in for."""
+    x = (x & _PRIME) + (x >> _PRIME_BITS)
+    return (x & _PRIME) + (x >> _PRIME_BITS)
+
+
+class PrimePowers:
+    """Powers of a number and of its inverse modulo 2^31 - 1, grown on demand."""
+
+    def __init__(self, base: int) -> None:
+        self._bases = base, pow(base, -1, int(_PRIME))
+        self.up = self.down = np.ones(1, np.uint64)
+
+    def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        if n > len(self.up):
+            self.up, self.down = (self._powers(base, n + n // 4) for base in self._bases)
+        return self.up[:n], self.down[:n]
+
+    @staticmethod
+    def _powers(base: int, size: int) -> np.ndarray:
+        powers = np.ones(1, np.uint64)
+        while len(powers) < size:
+            powers = np.concatenate([powers, _modulo(powers * np.uint64(pow(base, len(powers), int(_PRIME))))])
+        return powers[:size]
+
+
+_byte_powers, _word_powers, _prime_powers = PowerTable(_MULTIPLIER), PowerTable(_GRAM_MULTIPLIER), PrimePowers(1_284_865_837)
 _byte_values = np.random.default_rng(20240229).integers(1, 1 << 63, 256, np.uint64)
 
 
@@ -122,11 +152,24 @@ class Words:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = EXACT_VALUES) -> np.ndarray:
-    """Hash of each byte span, from differences of one running sum."""
+    """Hash of each byte span, from differences of running sums.
+
+    Sums modulo 2^64 alone would agree for some regular strings of two letters,
+    so sums modulo a prime are mixed in.
+    """
     up, down = _byte_powers.upto(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(values[data] * up[:-1], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts])
+    hashes = (total[ends] - total[starts]) * down[starts]
+    up, down = _prime_powers.upto(len(data) + 1)
+    terms = (values >> np.uint64(33))[data]
+    terms *= up[:-1]
+    high = terms >> _PRIME_BITS
+    terms &= _PRIME
+    terms += high
+    np.cumsum(terms, out=total[1:])
+    rest = _modulo(_modulo(total[ends] - total[starts]) * down[starts]) % _PRIME
+    return mix(hashes ^ mix(rest))
 
 
 def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
@@ -156,3 +199,13 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def batches(found: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches that have rows."""
     return (b for b in found if b.num_rows)
+
+
+def pack_sorted(keys: np.ndarray) -> bytes:
+    """Sorted 32-bit keys as differences with equal bytes side by side, which Spark's compression can halve."""
+    return np.diff(keys, prepend=np.uint32(0)).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpack_sorted(packed: bytes) -> np.ndarray:
+    """The keys that ``pack_sorted`` was given."""
+    return np.cumsum(np.frombuffer(packed, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel(), dtype=np.uint32)
