@@ -26,6 +26,7 @@ LEAST_COUNT = 30
 PHRASES_PER_TRIE = 2_000_000
 MOST_INDEX_BITS = 31
 COUNTED_BYTES = 2 << 20
+ENTRIES_PER_SHARD = 1 << 16
 _KEYS_PER_PART = 4_000_000
 
 _BREAKS = byte_class(b".,;:!?\n\v\f\r")
@@ -119,13 +120,13 @@ def frequent_buckets(docs: DataFrame, n_words: int, lengths: tuple[int, ...], le
             sums = [np.minimum(x, least).astype(np.uint32).tobytes() for x in np.split(counts, edges)]
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(1 << part_bits), pa.int32()), pa.array(packed, pa.binary()), pa.array(sums, pa.binary())], names=["part", "keys", "counts"])
 
-    def total(key: tuple, table: pa.Table) -> pa.Table:
+    def total(key: tuple[pa.Scalar, ...], found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(1 << shorter.bits - part_bits, np.uint32)
-        for keys, counts in zip(table["keys"], table["counts"], strict=True):
-            keys = unpack_sorted(keys.as_py())
-            at = keys & np.uint32(len(sums) - 1)
-            sums[at] = np.minimum(sums[at] + np.frombuffer(counts.as_py(), np.uint32), least)
-        return pa.table({"part": [key[0].as_py()], "bits": [np.packbits(sums >= least, bitorder="little").tobytes()]}, pa.schema([("part", pa.int32()), ("bits", pa.binary())]))
+        for batch in found:
+            for keys, counts in zip(batch.column("keys"), batch.column("counts"), strict=True):
+                at = unpack_sorted(keys.as_py()) & np.uint32(len(sums) - 1)
+                sums[at] = np.minimum(sums[at] + np.frombuffer(counts.as_py(), np.uint32), least)
+        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([np.packbits(sums >= least, bitorder="little").tobytes()], pa.binary())], names=["part", "bits"])
 
     found = docs.mapInArrow(count, "part int, keys binary, counts binary").groupBy("part").applyInArrow(total, "part int, bits binary")
     bitmap = np.zeros(1 << shorter.bits - 3, np.uint8)
@@ -145,26 +146,41 @@ def candidate_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     short = frequent_buckets(docs, n_words, (1, 2), least, nothing)
     long = frequent_buckets(docs, n_words, tuple(range(3, MOST_WORDS + 1)), least, short)
 
+    parts = max(16, n_words // _KEYS_PER_PART)
+
     def spell(found: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each batch names its candidates once, packed by language and part."""
         for batch in batches(found):
             langs, names, lang_hashes = _languages(batch.column(0))
-            known = np.zeros(0, np.uint64)
-            spelled_langs, phrases = list(names), [b""] * len(names)
-            for part in slices(batch.column(1)):
+            texts, some = [], []
+            for part in slices(batch.column(1), COUNTED_BYTES):
                 pieces = Pieces(part, langs)
-                data, w = _LOWER[part.data], pieces.words
                 for n in range(1, MOST_WORDS + 1):
                     at, hashes = _possible(pieces, lang_hashes, short, n)
                     good = (short if n <= 2 else long).passes(hashes)
                     hashes, first = np.unique(hashes[good], return_index=True)
-                    new = ~np.isin(hashes, known, assume_unique=True)
-                    known = np.concatenate([known, hashes[new]])
-                    at = at[good][first[new]]
-                    spelled_langs += [names[i] for i in pieces.langs[at]]
-                    phrases += [b" ".join(data[a:b].tobytes().split()) for a, b in zip(w.starts[at], w.ends[at + n - 1], strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(spelled_langs, pa.binary()), pa.array(phrases, pa.binary())], names=["lang", "phrase"])
-
-    return docs.mapInArrow(spell, "lang binary, phrase binary").distinct()
+                    at = at[good][first]
+                    some.append((hashes, np.full(len(at), len(texts)), pieces.words.starts[at], pieces.words.ends[at + n - 1], pieces.langs[at]))
+                texts.append(part)
+            hashes, text, starts, ends, spoken = (np.concatenate(x) for x in zip(*some, strict=True))
+            hashes, first = np.unique(hashes, return_index=True)
+            group = spoken[first].astype(np.int64) * parts + (hashes % np.uint64(parts)).astype(np.int64)
+            order = np.argsort(group, kind="stable")
+            first, group = first[order], group[order]
+            phrases = [b" ".join(_LOWER[texts[t].data[a:b]].tobytes().split()) for t, a, b in zip(text[first].tolist(), starts[first].tolist(), ends[first].tolist(), strict=True)]
+            edges = np.flatnonzero(np.diff(group, prepend=-1, append=-1)) if len(group) else np.zeros(1, np.int64)
+            packed = [b"\n".join(sorted(phrases[a:b])) for a, b in zip(edges, edges[1:], strict=False)]
+            group = [*group[edges[:-1]].tolist(), *(i * parts for i in range(len(names)))]
+            yield pa.RecordBatch.from_arrays([pa.array([names[i // parts] for i in group], pa.binary()), pa.array([i % parts for i in group], pa.int32()), pa.array(packed + [b""] * len(names), pa.binary())], names=["lang", "part", "phrases"])
+
+    def distinct(key: tuple[pa.Scalar, ...], found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        phrases = set()
+        for batch in found:
+            for packed in batch.column("phrases"):
+                phrases.update(packed.as_py().split(b"\n"))
+        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()] * len(phrases), pa.binary()), pa.array(sorted(phrases), pa.binary())], names=["lang", "phrase"])
+
+    return docs.mapInArrow(spell, "lang binary, part int, phrases binary").groupBy("lang", "part").applyInArrow(distinct, "lang binary, phrase binary")
 
 
 class PhraseTrie:
@@ -227,11 +243,20 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, phrases_per_trie: i
                 symbols = pc.fill_null(pc.index_in(pa.array(names, pa.binary()), trie.value.langs), -1).to_numpy().astype(np.int64)
                 for part in slices(batch.column(1), COUNTED_BYTES):
                     total += trie.value.count(Pieces(part, langs), symbols)
-            some = np.flatnonzero(total)
-            for at in range(0, len(some), 100_000):
-                yield pa.RecordBatch.from_arrays([pa.array(some[at : at + 100_000], pa.int32()), pa.array(total[some[at : at + 100_000]])], names=["entry", "f"])
-
-        sums = docs.mapInArrow(advance, "entry int, f long").groupBy("entry").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
+            shards = [total[k : k + ENTRIES_PER_SHARD] for k in range(0, len(total), ENTRIES_PER_SHARD)]
+            packed = [x.view(np.uint8).reshape(-1, 8).T.tobytes() for x in shards]
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(shards)), pa.int32()), pa.array(packed, pa.binary())], names=["shard", "counts"])
+
+        def add(key: tuple[pa.Scalar, ...], found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(ENTRIES_PER_SHARD, np.int64)
+            for batch in found:
+                for packed in batch.column("counts"):
+                    counts = np.frombuffer(packed.as_py(), np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
+                    total[: len(counts)] += counts
+            some = np.flatnonzero(total >= least)
+            yield pa.RecordBatch.from_arrays([pa.array(some + key[0].as_py() * ENTRIES_PER_SHARD, pa.int32()), pa.array(total[some])], names=["entry", "f"])
+
+        sums = docs.mapInArrow(advance, "shard int, counts binary").groupBy("shard").applyInArrow(add, "entry int, f long")
         part = stored(chosen.join(sums, "entry").select("lang", "phrase", "f"), "phrases")
         counts = part if counts is None else counts.union(part)
         trie.destroy()
