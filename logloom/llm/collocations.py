@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom.llm.double_array import DoubleArrayTrie
+from logloom.llm.hash_filter import HashFilter, frequent_hashes, index_bits
 from logloom.llm.scratch import stored
-from logloom.llm.textbatch import LOWER_VALUES, TextSlice, Words, batches, byte_class, gram_hashes, mix, pack_sorted, slices, unpack_sorted
+from logloom.llm.textbatch import LOWER_VALUES, TextSlice, Words, batches, byte_class, gram_hashes, mix, slices
 
 MOST_WORDS = 4
 LEAST_COUNT = 30
 PHRASES_PER_TRIE = 2_000_000
-MOST_INDEX_BITS = 31
 COUNTED_BYTES = 2 << 20
 ENTRIES_PER_SHARD = 1 << 16
 _KEYS_PER_PART = 4_000_000
@@ -55,22 +55,6 @@ class Pieces:
         return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(w.starts), [None, pa.py_buffer(offsets), pa.py_buffer(_LOWER[self.part.data[inside]])])
 
 
-class PhraseFilter:
-    """A bitmap over hashes of phrases that may be frequent; ``None`` lets every phrase pass."""
-
-    def __init__(self, bits: int, bitmap: np.ndarray | None = None) -> None:
-        self.bits, self.bitmap = bits, bitmap
-
-    def key(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> np.uint64(64 - self.bits)).astype(np.uint32)
-
-    def passes(self, hashes: np.ndarray) -> np.ndarray:
-        if self.bitmap is None:
-            return np.ones(len(hashes), bool)
-        key = self.key(hashes)
-        return self.bitmap[key >> np.uint32(3)] >> (key & np.uint32(7)).astype(np.uint8) & 1 > 0
-
-
 def _hashes(pieces: Pieces, words: np.ndarray, lang_hashes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """First words and hashes of all phrases of ``n`` words; equal phrases of one language have equal hashes."""
     at = pieces.phrases(n)
@@ -85,7 +69,7 @@ def _languages(column: pa.Array) -> tuple[np.ndarray, list[bytes], np.ndarray]:
     return coded.indices.to_numpy(), names, mix(hashes)
 
 
-def _possible(pieces: Pieces, lang_hashes: np.ndarray, shorter: PhraseFilter, n: int) -> tuple[np.ndarray, np.ndarray]:
+def _possible(pieces: Pieces, lang_hashes: np.ndarray, shorter: HashFilter, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The phrases of ``n`` words all of whose words and pairs of words pass the filter of shorter phrases."""
     words = pieces.words.hashes(LOWER_VALUES)
     at, hashes = _hashes(pieces, words, lang_hashes, n)
@@ -99,41 +83,17 @@ def _possible(pieces: Pieces, lang_hashes: np.ndarray, shorter: PhraseFilter, n:
     return at[keep], hashes[keep]
 
 
-def frequent_buckets(docs: DataFrame, n_words: int, lengths: tuple[int, ...], least: int, shorter: PhraseFilter) -> PhraseFilter:
-    """Count the phrases of the given lengths by hash over all documents, and keep the hashes that reach ``least``.
+def frequent_phrases(docs: DataFrame, n_words: int, lengths: tuple[int, ...], least: int, shorter: HashFilter) -> HashFilter:
+    """Find the phrases of the given lengths that may occur ``least`` times over all documents."""
 
-    Phrases that share a hash are counted together, so a frequent one is never
-    lost.  The bitmap's size follows the number of words up to 256 MB.
-    """
-    part_bits = min(shorter.bits, max(4, (len(lengths) * n_words // _KEYS_PER_PART).bit_length()))
-
-    def count(found: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches(found):
-            langs, _, lang_hashes = _languages(batch.column(0))
-            keys = [np.zeros(0, np.uint32)]
-            for part in slices(batch.column(1)):
-                pieces = Pieces(part, langs)
-                keys += [shorter.key(_possible(pieces, lang_hashes, shorter, n)[1]) for n in lengths]
-            keys, counts = np.unique(np.concatenate(keys), return_counts=True)
-            edges = np.searchsorted(keys, np.arange(1, 1 << part_bits, dtype=np.uint64) << np.uint64(shorter.bits - part_bits))
-            packed = [pack_sorted(x) for x in np.split(keys, edges)]
-            sums = [np.minimum(x, least).astype(np.uint32).tobytes() for x in np.split(counts, edges)]
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(1 << part_bits), pa.int32()), pa.array(packed, pa.binary()), pa.array(sums, pa.binary())], names=["part", "keys", "counts"])
-
-    def total(key: tuple[pa.Scalar, ...], found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(1 << shorter.bits - part_bits, np.uint32)
-        for batch in found:
-            for keys, counts in zip(batch.column("keys"), batch.column("counts"), strict=True):
-                at = unpack_sorted(keys.as_py()) & np.uint32(len(sums) - 1)
-                sums[at] = np.minimum(sums[at] + np.frombuffer(counts.as_py(), np.uint32), least)
-        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([np.packbits(sums >= least, bitorder="little").tobytes()], pa.binary())], names=["part", "bits"])
+    def found(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        langs, _, lang_hashes = _languages(batch.column(0))
+        for part in slices(batch.column(1)):
+            pieces = Pieces(part, langs)
+            for n in lengths:
+                yield _possible(pieces, lang_hashes, shorter, n)[1]
 
-    found = docs.mapInArrow(count, "part int, keys binary, counts binary").groupBy("part").applyInArrow(total, "part int, bits binary")
-    bitmap = np.zeros(1 << shorter.bits - 3, np.uint8)
-    width = len(bitmap) >> part_bits
-    for part, bits in found.toLocalIterator():
-        bitmap[part * width : (part + 1) * width] = np.frombuffer(bits, np.uint8)
-    return PhraseFilter(shorter.bits, bitmap)
+    return frequent_hashes(docs, found, len(lengths) * n_words, shorter.bits, least)
 
 
 def candidate_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
@@ -142,9 +102,9 @@ def candidate_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     Each language also has the phrase without words, which occurs at every word.
     """
     n_words = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 5
-    nothing = PhraseFilter(min(MOST_INDEX_BITS, max(16, n_words.bit_length())))
-    short = frequent_buckets(docs, n_words, (1, 2), least, nothing)
-    long = frequent_buckets(docs, n_words, tuple(range(3, MOST_WORDS + 1)), least, short)
+    nothing = HashFilter(index_bits(n_words))
+    short = frequent_phrases(docs, n_words, (1, 2), least, nothing)
+    long = frequent_phrases(docs, n_words, tuple(range(3, MOST_WORDS + 1)), least, short)
 
     parts = max(16, n_words // _KEYS_PER_PART)
 
