@@ -123,6 +123,26 @@ def _stretches(part: TextSlice, length: int) -> tuple[np.ndarray, np.ndarray, np
     return row, at[first], at[last] + length, lowest[first]
 
 
+def _contents(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the stretches of a text that lie back to back, a few at a time."""
+    data, found = np.frombuffer(text, np.uint8), []
+    for at in range(0, len(starts), 4096):
+        a, b = starts[at : at + 4096], ends[at : at + 4096]
+        found.append(span_hashes(data[a[0] : b[-1]], a - a[0], b - a[0]))
+    return np.concatenate(found)
+
+
+def _after_equal(contents: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of equal contents: which have a larger doc_id than another, and which are the first with the smallest one."""
+    order = np.lexsort((doc_ids, contents))
+    new = np.append(True, contents[order][1:] != contents[order][:-1])[: len(order)]
+    later, first = np.zeros(len(order), bool), np.zeros(len(order), bool)
+    if len(order):
+        later[order] = doc_ids[order] > doc_ids[order][np.flatnonzero(new)][np.cumsum(new) - 1]
+        first[order[new]] = True
+    return later, first
+
+
 def _later(text: bytes, sizes: np.ndarray, doc_ids: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Spans of stretches that also occur in a stretch of a smaller doc_id: stretch, start and end within it."""
     begins = np.cumsum(sizes) - sizes
@@ -157,8 +177,8 @@ def repeated_spans(docs: DataFrame, length: int = STRING_BYTES) -> DataFrame:
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(16, total // BYTES_PER_PART)
-    known = frequent_hashes(docs, lambda batch: (_stretches(part, length)[3] for part in slices(batch.column(2))), total // 16, index_bits(total // 8), 2)
-    names = ["part", "text", "sizes", *(n for n, _ in _SPAN_FIELDS)]
+    known = frequent_hashes(docs, lambda batch: (_stretches(part, length)[3] for part in slices(batch.column(2))), total // 16, index_bits(total // 4), 2)
+    names = ["part", "text", "hashes", *(n for n, _ in _SPAN_FIELDS)]
 
     def register(found: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send stretches that may repeat to their parts.  Of equal ones in a batch only the first document's go; for the others the answer is known."""
@@ -173,11 +193,7 @@ def repeated_spans(docs: DataFrame, length: int = STRING_BYTES) -> DataFrame:
                 parts_of.append(part.data)
             source, row, start, end, offset, lowest, content = (np.concatenate(x) for x in zip(*some, strict=True))
             doc_ids, size = ids[row], end - start
-            order = np.lexsort((doc_ids, content))
-            new = np.append(True, content[order][1:] != content[order][:-1])[: len(order)]
-            smallest = np.empty(len(order), np.int64)
-            smallest[order] = doc_ids[order][np.flatnonzero(new)][np.cumsum(new) - 1] if len(order) else 0
-            later = doc_ids > smallest
+            later, _ = _after_equal(content, doc_ids)
             spans = [doc_ids, versions[row], offset.astype(np.uint32), (offset + size).astype(np.uint32)]
             rows = [(owner, b"", b"", *packed) for owner, packed in _dealt((row % parts)[later], [c[later] for c in spans])]
             sent = np.flatnonzero(~later)
@@ -188,7 +204,7 @@ def repeated_spans(docs: DataFrame, length: int = STRING_BYTES) -> DataFrame:
             for a, b in zip(edges, edges[1:], strict=False):
                 of = sent[a:b]
                 text = b"".join([parts_of[s][i:j].tobytes() for s, i, j in zip(source[of].tolist(), start[of].tolist(), end[of].tolist(), strict=True)])
-                rows.append((int(owners[a]), text, size[of].astype(np.uint32).tobytes(), *(c[of].tobytes() for c in spans)))
+                rows.append((int(owners[a]), text, (lowest[of] >> np.uint64(32)).astype(np.uint32).tobytes(), *(c[of].tobytes() for c in spans)))
             columns = list(zip(*rows, strict=True)) or [()] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])], names=names)
 
@@ -196,13 +212,21 @@ def repeated_spans(docs: DataFrame, length: int = STRING_BYTES) -> DataFrame:
         rows = table.to_pylist()
         done = [r for r in rows if not r["text"]]
         rows = [r for r in rows if r["text"]]
-        doc_ids, versions, starts, _ = (np.frombuffer(b"".join(r[n] for r in rows), kind) for n, kind in _SPAN_FIELDS)
-        sizes = np.frombuffer(b"".join(r["sizes"] for r in rows), np.uint32).astype(np.int64)
+        sent = [np.frombuffer(b"".join(r[n] for r in rows), kind) for n, kind in _SPAN_FIELDS]
         spans = [np.frombuffer(b"".join(r[n] for r in done), kind) for n, kind in _SPAN_FIELDS]
-        if len(sizes):
-            owner, a, b = _later(b"".join(r["text"] for r in rows), sizes, doc_ids, length)
-            more = doc_ids[owner], versions[owner], (starts[owner] + a).astype(np.uint32), (starts[owner] + b).astype(np.uint32)
-            spans = [np.concatenate(x) for x in zip(spans, more, strict=True)]
+        if rows:
+            text, hashes = b"".join(r["text"] for r in rows), np.frombuffer(b"".join(r["hashes"] for r in rows), np.uint32)
+            sizes = (sent[3] - sent[2]).astype(np.int64)
+            ends = np.cumsum(sizes)
+            later, first = _after_equal(_contents(text, ends - sizes, ends), sent[0])
+            # Stretches can only share strings if their smallest hashes agree; one that differs from all others needs no sorting.
+            kinds, counts = np.unique(hashes[first], return_counts=True)
+            sorted_ones = np.flatnonzero(~later & (counts[np.searchsorted(kinds, hashes)] > 1))
+            bytes_of = np.frombuffer(text, np.uint8)[ranges((ends - sizes)[sorted_ones], sizes[sorted_ones])].tobytes()
+            owner, a, b = _later(bytes_of, sizes[sorted_ones], sent[0][sorted_ones], length) if len(sorted_ones) else (sorted_ones,) * 3
+            owner = sorted_ones[owner]
+            more = sent[0][owner], sent[1][owner], (sent[2][owner] + a).astype(np.uint32), (sent[2][owner] + b).astype(np.uint32)
+            spans = [np.concatenate([known, whole[later], new]) for known, whole, new in zip(spans, sent, more, strict=True)]
         packed = list(_dealt(spans[0] % parts, spans))
         columns = {"part": pa.array([p for p, _ in packed], pa.int32())}
         return pa.table(columns | {n: pa.array([c[i] for _, c in packed], pa.binary()) for i, (n, _) in enumerate(_SPAN_FIELDS)})
@@ -224,7 +248,7 @@ def repeated_spans(docs: DataFrame, length: int = STRING_BYTES) -> DataFrame:
         return pa.table({"doc_id": doc_ids[new], "version": versions[new], "spans": pa.array(spans, pa.binary())})
 
     span_schema = ", ".join(f"{n} binary" for n, _ in _SPAN_FIELDS)
-    found = docs.mapInArrow(register, f"part int, text binary, sizes binary, {span_schema}").groupBy("part").applyInArrow(compare, f"part int, {span_schema}")
+    found = docs.mapInArrow(register, f"part int, text binary, hashes binary, {span_schema}").groupBy("part").applyInArrow(compare, f"part int, {span_schema}")
     return found.groupBy("part").applyInArrow(merge, "doc_id long, version long, spans binary")
 
 
