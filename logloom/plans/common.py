@@ -12,7 +12,7 @@ from logloom.functions.dates import date_range
 from logloom.operators import ingest, lifecycle, profiles, sessions
 from logloom.plans import layers
 from logloom.session import store_root
-from logloom.sources import tables
+from logloom.sources import log_files, tables
 
 
 class Inputs:
@@ -23,9 +23,10 @@ class Inputs:
     use; requests and visits are lazy plans over them.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, purpose: str = "store"):
         self.spark = spark
         self.data_dir = data_dir
+        self.purpose = purpose
 
     @cached_property
     def raw(self) -> DataFrame:
@@ -52,8 +53,7 @@ class Inputs:
         """Stored hits of every log day."""
         if self.span is None:
             return self.parsed_hits
-        layers.ensure_hits(self.spark, self.root, self.raw, self.ranges, *self.span,
-                           days_per_batch=self.batch_days)
+        self.ensure_hits(*self.span)
         return layers.read_hits(self.spark, self.root)
 
     @cached_property
@@ -97,7 +97,7 @@ class Inputs:
 
     def hits_between(self, start: dt.date, end: dt.date) -> DataFrame:
         """Stored hits of [start, end]; only these days are ingested if they aren't stored."""
-        layers.ensure_hits(self.spark, self.root, self.raw, self.ranges, start, end, days_per_batch=self.batch_days)
+        self.ensure_hits(start, end)
         return layers.read_hits(self.spark, self.root, start, end)
 
     def sessions_between(self, start: dt.date, end: dt.date) -> DataFrame:
@@ -114,11 +114,23 @@ class Inputs:
     def visits(self) -> DataFrame:
         return profiles.visits(self.hits)
 
+    @cached_property
+    def log_days(self) -> dict[dt.date, str]:
+        """The log's days, each with a checksum of its files."""
+        return log_files.log_days(self.spark, self.root, f"{self.data_dir.rstrip('/')}/access_log.parquet", self.raw)
+
     @cached_property
     def span(self) -> tuple[dt.date, dt.date] | None:
-        """First and last log day (one single-row aggregate over the day column)."""
-        row = self.raw.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
-        return None if row is None or row["lo"] is None else (row["lo"], row["hi"])
+        """First and last log day."""
+        return (min(self.log_days), max(self.log_days)) if self.log_days else None
+
+    def ensure_hits(self, start: dt.date, end: dt.date) -> None:
+        """Store the hits of [start, end] that are missing or whose log files have changed."""
+        layers.ensure_hits(self.spark, self.root, self.raw, self.ranges, self.log_days, start, end, days_per_batch=self.batch_days)
+
+    def ingest(self, days) -> None:
+        """Store the hits of the given days anew."""
+        layers.ingest_days(self.spark, self.root, self.raw, self.ranges, days, self.batch_days, self.log_days)
 
     @cached_property
     def spine(self) -> DataFrame:
@@ -127,5 +139,5 @@ class Inputs:
             return self.spark.createDataFrame([], "day date")
         return date_range(self.spark, *self.span)
 
-    def store(self, purpose: str = "store") -> str:
-        return store_root(self.spark, self.data_dir, purpose)
+    def store(self, purpose: str | None = None) -> str:
+        return store_root(self.spark, self.data_dir, purpose or self.purpose)

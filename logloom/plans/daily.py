@@ -29,12 +29,12 @@ from logloom.plans.common import Inputs
 from logloom.plans.duckdb_sql import REQUESTS_CTE, SESSIONS_CTE, SPINE_CTE, USER_DAYS_BODY, with_ctes
 from logloom.plans.lifecycle import LIFECYCLE_BODY
 from logloom.plans.profiles import (
-    PROFILE_METRICS_DAILY_SQL, STREAK_BODY, profile_results, profile_results_path,
+    PROFILE_METRICS_DAILY_SQL, STREAK_BODY, export_profile_results, profile_results_path, referer_streak_metrics,
 )
 from logloom.sources import store
 
-HISTORY_DAYS = 15      # conversion looks back 15 days (lost users 13, streaks 2)
-LIKER_DAYS = 4         # last likers look back 4 days
+HISTORY_DAYS = families.HISTORY_DAYS
+LIKER_DAYS = likes.LIKER_DAYS - 1  # days before the report day that last likers look back on
 
 
 def _days_df(spark: SparkSession, days) -> DataFrame:
@@ -59,15 +59,7 @@ def compute_families(inp: Inputs, days: list[dt.date]) -> None:
     ud = layers.read_user_days(spark, root, lo - dt.timedelta(days=HISTORY_DAYS), hi)
     families.write_family(lifecycle.lifecycle_metrics(ud, day_set), root, families.LIFECYCLE, days)
     streak_hits = layers.read_hits(inp.spark, inp.root, lo - dt.timedelta(days=likes.STREAK_DAYS - 1), hi)
-    refs = traffic.session_referers(sess).groupBy("day").agg(
-        F.map_from_entries(F.collect_list(F.struct("entry_referer", "sessions"))).alias("session_referers"))
-    streak = likes.like_streaks(streak_hits, day_set).select(
-        "day", F.col("streak_pages").alias("profile_liked_three_days"))
-    families.write_family(streak.join(refs, "day", "left"), root, families.REFERER_STREAK, days)
-
-
-def _family_times(inp: Inputs) -> list[dict[dt.date, int]]:
-    return [store.stored_times(inp.spark, families.family_path(inp.store(), f)) for f in families.FAMILY_COLUMNS]
+    families.write_family(referer_streak_metrics(streak_hits, sess, day_set), root, families.REFERER_STREAK, days)
 
 
 def run_days(inp: Inputs, start: dt.date, end: dt.date, force=()) -> DataFrame:
@@ -77,18 +69,18 @@ def run_days(inp: Inputs, start: dt.date, end: dt.date, force=()) -> DataFrame:
     hist_lo = max(first, start - dt.timedelta(days=HISTORY_DAYS))
     hist_hi = min(last, end)
     if hist_lo <= hist_hi:
-        layers.ensure_hits(spark, root, inp.raw, inp.ranges, hist_lo, hist_hi, days_per_batch=inp.batch_days)
+        inp.ensure_hits(hist_lo, hist_hi)
         layers.ensure_user_days(spark, root, hist_lo, hist_hi)
         layers.ensure_sessions(spark, root, max(first, start), hist_hi)
-    hit_times, days = store.stored_times(spark, layers.hits_path(root)), layers.dates(start, end)
-    pending = sorted(set(force).union(*(store.outdated(f, hit_times, days, HISTORY_DAYS) for f in _family_times(inp))))
+    hits, days = store.contents(spark, layers.hits_path(root)), layers.dates(start, end)
+    paths = [families.family_path(root, f) for f in families.FAMILY_COLUMNS]
+    pending = sorted(set(force).union(*(store.outdated(spark, path, hits, days, HISTORY_DAYS) for path in paths)))
     compute_families(inp, pending)
-    # Merge every day whose families changed or whose merged row is missing.
-    merged_times = store.stored_times(spark, metrics_path(root))
-    to_merge = sorted(set(pending).union(*(store.outdated(merged_times, f, days) for f in _family_times(inp))))
+    to_merge = sorted({*pending, *store.outdated(spark, metrics_path(root), hits, days, HISTORY_DAYS)})
     if to_merge:
         spine = _days_df(spark, to_merge)
         store.write_days(families.merged(spark, root, spine, to_merge[0], to_merge[-1]), metrics_path(root), to_merge)
+        store.finish(spark, metrics_path(root), store.origins(hits, to_merge, HISTORY_DAYS))
     return store.read_days(spark, metrics_path(root), schemas.DAILY_METRICS, start, end)
 
 
@@ -154,7 +146,7 @@ def late_data_recompute(spark: SparkSession, data_dir: str, changed_days=None) -
     changed = sorted(d for d in set(changed_days) if first <= d <= last)
     if not changed:
         return spark.createDataFrame([], schemas.DAILY_METRICS)
-    layers.ingest_days(spark, inp.root, inp.raw, inp.ranges, changed, inp.batch_days)
+    inp.ingest(changed)
     layers.ensure_user_days(spark, inp.root, changed[0], changed[-1], force=changed)
     layers.ensure_sessions(spark, inp.root, changed[0], changed[-1], force=changed)
     affected = sorted({d + dt.timedelta(days=k) for d in changed for k in range(HISTORY_DAYS + 1)
@@ -162,10 +154,7 @@ def late_data_recompute(spark: SparkSession, data_dir: str, changed_days=None) -
     out = run_days(inp, affected[0], affected[-1], force=affected)
     profile_days = sorted({d + dt.timedelta(days=k) for d in changed for k in range(LIKER_DAYS + 1)
                            if d + dt.timedelta(days=k) <= last})
-    hits = layers.read_hits(inp.spark, inp.root, profile_days[0] - dt.timedelta(days=LIKER_DAYS), profile_days[-1])
-    day_set = _days_df(spark, profile_days)
-    results = profile_results(hits, day_set).join(F.broadcast(day_set), "day", "left_semi")
-    store.export_json(results, profile_results_path(inp.store()), profile_days)
+    export_profile_results(spark, inp.root, profile_days)
     return out.join(F.broadcast(_days_df(spark, affected)), "day", "left_semi")
 
 
@@ -192,14 +181,13 @@ def metrics_report(spark: SparkSession, data_dir: str, start=None, end=None) ->
 
 
 def stored_profile_results(inp: Inputs) -> DataFrame:
-    """Stored per-day profile results, exporting the days not stored yet."""
+    """Stored per-day profile results, exporting the days that are missing or were made from other hits."""
+    inp.hits
     path = profile_results_path(inp.store())
-    hits = inp.hits
-    hit_times = store.stored_times(inp.spark, layers.hits_path(inp.root))
-    missing = store.outdated(store.stored_times(inp.spark, path), hit_times, layers.dates(*inp.span), LIKER_DAYS)
+    hits = store.contents(inp.spark, layers.hits_path(inp.root))
+    missing = store.outdated(inp.spark, path, hits, layers.dates(*inp.span), LIKER_DAYS)
     if missing:
-        day_set = _days_df(inp.spark, missing)
-        store.export_json(profile_results(hits, day_set).join(F.broadcast(day_set), "day", "left_semi"), path, missing)
+        export_profile_results(inp.spark, inp.root, missing)
     return store.read_days(inp.spark, path, schemas.PROFILE_RESULTS, fmt="json")
 
 
@@ -224,8 +212,8 @@ def state_path(root: str) -> str:
     return f"{root}/lifecycle_state"
 
 
-def _snapshots(spark: SparkSession, path: str) -> dict[dt.date, int]:
-    """The complete snapshots, and when each was written."""
+def _snapshots(spark: SparkSession, path: str) -> dict[dt.date, str]:
+    """The complete snapshots, and which user days each was made from."""
     jvm = spark.sparkContext._jvm
     Path = jvm.org.apache.hadoop.fs.Path
     p = Path(path)
@@ -235,8 +223,9 @@ def _snapshots(spark: SparkSession, path: str) -> dict[dt.date, int]:
     out = {}
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if name.startswith("after=") and fs.exists(Path(st.getPath(), "_SUCCESS")):
-            out[dt.date.fromisoformat(name[6:])] = fs.getFileStatus(Path(st.getPath(), "_SUCCESS")).getModificationTime()
+        if name.startswith("after="):
+            records = [f.getPath().getName() for f in fs.listStatus(st.getPath()) if f.getPath().getName().startswith(store.RECORD)]
+            out |= {dt.date.fromisoformat(name[6:]): r.removeprefix(store.RECORD) for r in records}
     return out
 
 
@@ -257,21 +246,23 @@ def lifecycle_state_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.createDataFrame([], STATE_SCHEMA)
     first, last = inp.span
     root = inp.store()
-    layers.ensure_hits(spark, root, inp.raw, inp.ranges, first, last, days_per_batch=inp.batch_days)
+    inp.ensure_hits(first, last)
     layers.ensure_user_days(spark, root, first, last)
     path = state_path(root)
-    # A snapshot holds as long as no user day it covers was written after it.
-    changed = store.stored_times(spark, layers.user_days_path(root))
-    done = [d for d, written in _snapshots(spark, path).items()
-            if first <= d <= last and written >= max((t for day, t in changed.items() if day <= d), default=0)]
-    state_day = max(done, default=None)
+    # A snapshot holds as long as the user days up to its own are those it was made from.
+    user_days = store.contents(spark, layers.user_days_path(root))
+    made_from = {d: store.origin(user_days, d, (d - first).days) for d in layers.dates(first, last)}
+    snapshots = _snapshots(spark, path)
+    state_day = max((d for d in made_from if snapshots.get(d) == made_from[d]), default=None)
     for d in layers.dates(first, last):
         if state_day is not None and d <= state_day:
             continue
         prev = (spark.read.schema(STATE_SCHEMA).parquet(f"{path}/after={state_day.isoformat()}")
                 if state_day is not None else spark.createDataFrame([], STATE_SCHEMA))
         today = layers.read_user_days(spark, root, d, d)
-        lifecycle.merge_state(prev, today).write.mode("overwrite").parquet(f"{path}/after={d.isoformat()}")
+        folder = f"{path}/after={d.isoformat()}"
+        lifecycle.merge_state(prev, today).write.mode("overwrite").parquet(folder)
+        store.record(spark, folder, made_from[d])
         state_day = d
     return spark.read.schema(STATE_SCHEMA).parquet(f"{path}/after={last.isoformat()}")
 

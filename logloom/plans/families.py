@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logloom.plans import layers
 from logloom.schemas import DAILY_METRICS
 from logloom.sources import store
 
@@ -21,12 +22,13 @@ TOP_PAGES = "top_pages"
 LIFECYCLE = "lifecycle"
 REFERER_STREAK = "referer_streak"
 
-_FIELDS = {f.name: f for f in DAILY_METRICS.fields}
+# The report leaves out the sizes behind the conversion.
+_FIELDS = {f.name: f for f in [*DAILY_METRICS.fields, T.StructField("cohort_size", T.LongType()), T.StructField("converted", T.LongType())]}
 FAMILY_COLUMNS = {
     BASE: ["total_hits", "total_users", "average_session_length", "average_session_time", "bounce_rate",
            "users_by_country"],
     TOP_PAGES: ["top_10_pages"],
-    LIFECYCLE: ["new_users", "lost_users", "facebook_signup_conversion_3"],
+    LIFECYCLE: ["new_users", "lost_users", "cohort_size", "converted", "facebook_signup_conversion_3"],
     REFERER_STREAK: ["session_referers", "profile_liked_three_days"],
 }
 
@@ -39,14 +41,21 @@ def family_path(store_dir: str, family: str) -> str:
     return f"{store_dir}/metrics/{family}"
 
 
-def write_family(df: DataFrame, store_dir: str, family: str, days=None) -> None:
-    cols = ["day"] + FAMILY_COLUMNS[family]
-    store.write_days(df.select(*cols), family_path(store_dir, family), days)
+# Conversion looks back 15 days; new and lost users 13, streaks 2.
+HISTORY_DAYS = 15
+
+
+def write_family(df: DataFrame, store_dir: str, family: str, days: list[dt.date]) -> None:
+    """Replace the family's rows of the given days, and record which hits they were made from."""
+    spark, path = df.sparkSession, family_path(store_dir, family)
+    hits = store.contents(spark, layers.hits_path(store_dir))
+    store.write_days(df.select("day", *FAMILY_COLUMNS[family]), path, days)
+    store.finish(spark, path, store.origins(hits, days, HISTORY_DAYS))
 
 
 def read_family(spark: SparkSession, store_dir: str, family: str,
                 start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
-    return store.read_days(spark, family_path(store_dir, family), family_schema(family), start, end)
+    return store.read_days(spark, family_path(store_dir, family), family_schema(family), start, end, allow_missing=True)
 
 
 def merged(spark: SparkSession, store_dir: str, spine: DataFrame,

@@ -27,8 +27,7 @@ def ingest_access_logs(spark: SparkSession, data_dir: str, start=None, end=None,
         return spark.createDataFrame([], schemas.HITS)
     start = start or inp.span[0]
     end = end or inp.span[1]
-    layers.ingest_days(spark, inp.root, inp.raw, inp.ranges, layers.dates(start, end),
-                       days_per_batch or inp.batch_days)
+    layers.ingest_days(spark, inp.root, inp.raw, inp.ranges, layers.dates(start, end), days_per_batch or inp.batch_days, inp.log_days)
     return stored_hits(inp, start, end)
 
 

@@ -1,10 +1,10 @@
 """The stored layers every job builds on: hits, rejected lines, user days, sessions.
 
 Each layer is a day-partitioned table under the store of one data folder.
-``ensure_*`` computes only the days that a layer lacks or that are older than
-what they are built from, so the raw lines are parsed once per day however many
-jobs read the hits.  A day whose log hasn't arrived is not stored, and a log
-file written anew is read again.
+``ensure_*`` computes only the days that a layer lacks or that were made from
+other inputs than the present ones, so the raw lines are parsed once per day
+however many jobs read the hits.  A day whose log hasn't arrived is not stored.
+A day is read again when a log file of it is added, replaced or removed.
 """
 
 from __future__ import annotations
@@ -56,69 +56,84 @@ def dates(start: dt.date, end: dt.date) -> list[dt.date]:
     return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
 
 
-def arrivals(raw: DataFrame, start: dt.date, end: dt.date) -> dict[dt.date, int]:
-    """The days of [start, end] that have log lines, and when their newest input file was written (milliseconds)."""
-    written = F.unix_millis(F.col("_metadata.file_modification_time")).alias("written")
-    days = raw.select("day", written).where(F.col("day").between(start, end)).groupBy("day").agg(F.max("written").alias("written"))
-    return {r["day"]: r["written"] for r in days.collect()}
+def erased_path(root: str) -> str:
+    return f"{root}/erased_addresses"
 
 
-def _outdated(spark: SparkSession, path: str, inputs: dict[dt.date, int], start: dt.date, end: dt.date, force=()) -> list[dt.date]:
-    days = [d for d in inputs if start <= d <= end]
-    return sorted(set(store.outdated(store.stored_times(spark, path), inputs, days)) | set(force))
+def read_erased(spark: SparkSession, root: str) -> DataFrame | None:
+    """The addresses (ip) that must never be stored again, if there are any."""
+    path = erased_path(root)
+    return spark.read.schema("ip string").parquet(path).distinct() if store.table_exists(spark, path) else None
+
+
+def without_erased(lines: DataFrame, erased: DataFrame | None) -> DataFrame:
+    """Log lines that don't begin with an erased address."""
+    if erased is None:
+        return lines
+    return lines.withColumn("ip", F.split_part("value", F.lit(" "), F.lit(1))).join(erased, "ip", "left_anti").select(*lines.columns)
 
 
 def ingest_days(spark: SparkSession, root: str, raw: DataFrame, ranges: DataFrame, days,
-                days_per_batch: int = DAYS_PER_BATCH) -> None:
+                days_per_batch: int = DAYS_PER_BATCH, log_days: dict[dt.date, str] | None = None) -> None:
     """Parse, geolocate and store the hits and rejected lines of the given file days.
 
     Days are processed in batches; each batch replaces exactly its days (a day
     without hits becomes an empty partition), so a stopped run resumes with
-    the days not yet stored and a rerun leaves the same tables.
+    the days not yet stored and a rerun leaves the same tables.  Lines of erased
+    addresses are left out.  ``log_days`` names the files behind each day, for the
+    record of finished days.
     """
-    days = sorted(set(days))
+    days, log_days = sorted(set(days)), log_days or {}
+    erased = read_erased(spark, root)
+    removed = "" if erased is None else str(erased.agg(F.sum(F.xxhash64("ip").cast("decimal(38,0)"))).first()[0])
     for i in range(0, len(days), days_per_batch):
         batch = days[i:i + days_per_batch]
-        part = raw.where(F.col("day").isin(batch))
+        part = without_erased(raw.where(F.col("day").isin(batch)), erased)
         # Parse once for both outputs; a lost cached block is recomputed from the scan.
         lines = ingest.classified_lines(part).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             # Hits come last: they mark the day as done, for both tables.
             store.write_days(ingest.rejected_from_classified(lines), rejected_path(root), batch)
             store.write_days(ingest.hits_from_classified(lines, ranges), hits_path(root), batch)
+            records = store.origins(log_days, batch)
+            store.finish(spark, hits_path(root), {d: (made, store.origin({d: contents + removed}, d)) for d, (made, contents) in records.items()})
         finally:
             lines.unpersist()
 
 
-def ensure_hits(spark: SparkSession, root: str, raw: DataFrame, ranges: DataFrame,
+def ensure_hits(spark: SparkSession, root: str, raw: DataFrame, ranges: DataFrame, log_days: dict[dt.date, str],
                 start: dt.date, end: dt.date, force=(), days_per_batch: int = DAYS_PER_BATCH) -> None:
-    todo = _outdated(spark, hits_path(root), arrivals(raw, start, end), start, end, force)
+    """Ingest the days of [start, end] whose log files differ from those their hits were made from, and those in ``force``."""
+    present = {*log_days, *store.stored_days(spark, hits_path(root))}
+    todo = {*store.outdated(spark, hits_path(root), log_days, [d for d in present if start <= d <= end]), *force}
     if todo:
-        ingest_days(spark, root, raw, ranges, todo, days_per_batch)
+        ingest_days(spark, root, raw, ranges, todo, days_per_batch, log_days)
+
+
+def _ensure(spark: SparkSession, root: str, path: str, build, start: dt.date, end: dt.date, force) -> None:
+    """Build the days of [start, end] that were made from other hits than the stored ones, and those in ``force``."""
+    hits = store.contents(spark, hits_path(root))
+    todo = sorted({*store.outdated(spark, path, hits, [d for d in hits if start <= d <= end]), *force})
+    if todo:
+        store.write_days(build(read_hits(spark, root, todo[0], todo[-1]).where(F.col("day").isin(todo))), path, todo)
+        store.finish(spark, path, store.origins(hits, todo))
 
 
 def read_hits(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
-    return store.read_days(spark, hits_path(root), schemas.HITS, start, end)
+    return store.read_days(spark, hits_path(root), schemas.HITS, start, end, allow_missing=True)
 
 
 def ensure_user_days(spark: SparkSession, root: str, start: dt.date, end: dt.date, force=()) -> None:
-    """Store the user days of [start, end] that are missing or older than their hits (and those in ``force``)."""
-    todo = _outdated(spark, user_days_path(root), store.stored_times(spark, hits_path(root)), start, end, force)
-    if todo:
-        hits = read_hits(spark, root, todo[0], todo[-1]).where(F.col("day").isin(todo))
-        store.write_days(lifecycle.user_days(hits), user_days_path(root), todo)
+    _ensure(spark, root, user_days_path(root), lifecycle.user_days, start, end, force)
 
 
 def read_user_days(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
-    return store.read_days(spark, user_days_path(root), schemas.USER_DAYS, start, end)
+    return store.read_days(spark, user_days_path(root), schemas.USER_DAYS, start, end, allow_missing=True)
 
 
 def ensure_sessions(spark: SparkSession, root: str, start: dt.date, end: dt.date, force=()) -> None:
-    todo = _outdated(spark, sessions_path(root), store.stored_times(spark, hits_path(root)), start, end, force)
-    if todo:
-        hits = read_hits(spark, root, todo[0], todo[-1]).where(F.col("day").isin(todo))
-        store.write_days(sessions.sessions(hits), sessions_path(root), todo)
+    _ensure(spark, root, sessions_path(root), sessions.sessions, start, end, force)
 
 
 def read_sessions(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
-    return store.read_days(spark, sessions_path(root), schemas.SESSIONS, start, end)
+    return store.read_days(spark, sessions_path(root), schemas.SESSIONS, start, end, allow_missing=True)

@@ -15,6 +15,7 @@ from logloom.plans import families
 from logloom.plans import layers
 from logloom.plans.common import Inputs
 from logloom.plans.duckdb_sql import SPINE_CTE, USER_DAYS_CTE, with_ctes
+from logloom.sources import store
 
 
 def user_days_backlog(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
@@ -24,7 +25,7 @@ def user_days_backlog(spark: SparkSession, data_dir: str, start=None, end=None)
         return spark.createDataFrame([], schemas.USER_DAYS)
     start = start or inp.span[0]
     end = end or inp.span[1]
-    layers.ensure_hits(spark, inp.root, inp.raw, inp.ranges, start, end, days_per_batch=inp.batch_days)
+    inp.ensure_hits(start, end)
     layers.ensure_user_days(spark, inp.root, start, end, force=layers.dates(start, end))
     return layers.read_user_days(spark, inp.root, start, end)
 
@@ -34,20 +35,23 @@ SELECT day, ip, first_referer, signed_up FROM user_days
 """
 
 
-def lifecycle_metrics_daily(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+def lifecycle_metrics_daily(spark: SparkSession, data_dir: str, start=None, end=None, allow_missing: bool = False) -> DataFrame:
     """New users, lost users and social-referral signup conversion per day of [start, end]; stores the family.
 
-    Reads the user days from fifteen days before the first report day on.
+    Reads the user days from fifteen days before the first report day on.  Days
+    before and after the log are inactive; a log day without stored user days is an
+    error unless ``allow_missing``.
     """
     inp = Inputs(spark, data_dir)
     if inp.span is None:
         return lifecycle.lifecycle_metrics(inp.user_days, inp.spine)
     start, end = inp.between(start, end)
-    days = date_range(spark, start, end)
-    user_days = inp.user_days_between(start - dt.timedelta(days=lifecycle.HISTORY_DAYS), end)
-    result = lifecycle.lifecycle_metrics(user_days, days)
-    families.write_family(result, inp.store(), families.LIFECYCLE, days)
-    return result
+    earliest = start - dt.timedelta(days=lifecycle.HISTORY_DAYS)
+    inp.user_days_between(earliest, end)
+    user_days = store.read_days(spark, layers.user_days_path(inp.root), schemas.USER_DAYS, max(earliest, inp.span[0]), min(end, inp.span[1]), allow_missing=allow_missing)
+    result = lifecycle.lifecycle_metrics(user_days, date_range(spark, start, end))
+    families.write_family(result, inp.store(), families.LIFECYCLE, layers.dates(start, end))
+    return families.read_family(spark, inp.store(), families.LIFECYCLE, start, end)
 
 
 LIFECYCLE_BODY = r"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logloom import schemas
 from logloom.functions.dates import date_range
 from logloom.operators import likes, profiles, traffic
-from logloom.plans import families
+from logloom.plans import families, layers
 from logloom.plans.common import Inputs
 from logloom.plans.duckdb_sql import HITS_CTE, SESSIONS_CTE, SPINE_CTE, with_ctes
 from logloom.sources import store
@@ -44,6 +44,15 @@ def profile_results(hits: DataFrame, spine: DataFrame) -> DataFrame:
     return hits_rows.unionByName(users_rows).unionByName(top_rows).unionByName(like_rows)
 
 
+def export_profile_results(spark: SparkSession, root: str, days: list[dt.date]) -> None:
+    """Export the profile results of the given days from the stored hits, and record which hits they were made from."""
+    path, chosen = profile_results_path(root), spark.createDataFrame([(d,) for d in days], "day date")
+    contents = store.contents(spark, layers.hits_path(root))
+    hits = layers.read_hits(spark, root, min(days) - dt.timedelta(days=likes.LIKER_DAYS - 1), max(days))
+    store.export_json(profile_results(hits, chosen).join(F.broadcast(chosen), "day", "left_semi"), path, days)
+    store.finish(spark, path, store.origins(contents, days, likes.LIKER_DAYS - 1))
+
+
 def profile_metrics_daily(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Profile results per day of [start, end], exported as one JSON line per (day, kind, key)."""
     inp = Inputs(spark, data_dir)
@@ -51,9 +60,8 @@ def profile_metrics_daily(spark: SparkSession, data_dir: str, start=None, end=No
     if inp.span is None:
         return profile_results(inp.hits, inp.spine)
     start, end = inp.between(start, end)
-    days = date_range(spark, start, end)
-    hits = inp.hits_between(start - dt.timedelta(days=likes.LIKER_DAYS - 1), end)
-    store.export_json(profile_results(hits, days).where(F.col("day") >= start), path, days)
+    inp.hits_between(start - dt.timedelta(days=likes.LIKER_DAYS - 1), end)
+    export_profile_results(spark, inp.store(), layers.dates(start, end))
     return store.read_days(spark, path, schemas.PROFILE_RESULTS, start, end, fmt="json")
 
 
@@ -181,8 +189,7 @@ def referer_streak_metrics(hits: DataFrame, sessions_df: DataFrame, spine: DataF
     """Per spine day: sessions per entry referer (as a map) and the three-day like streak."""
     refs = traffic.session_referers(sessions_df).groupBy("day").agg(
         F.map_from_entries(F.collect_list(F.struct("entry_referer", "sessions"))).alias("session_referers"))
-    streak = likes.like_streaks(hits, spine, likes.STREAK_DAYS).select(
-        "day", F.col("streak_pages").alias("profile_liked_three_days"))
+    streak = likes.like_streak(hits, spine).withColumnRenamed("streak", "profile_liked_three_days")
     return streak.join(refs, "day", "left").select(
         "day",
         F.coalesce("session_referers", F.create_map().cast("map<string,bigint>")).alias("session_referers"),
@@ -199,7 +206,7 @@ def referer_streak_metrics_daily(spark: SparkSession, data_dir: str, start=None,
     days = date_range(spark, start, end)
     hits = inp.hits_between(start - dt.timedelta(days=likes.STREAK_DAYS - 1), end)
     result = referer_streak_metrics(hits, inp.sessions_between(start, end), days)
-    families.write_family(result, inp.store(), families.REFERER_STREAK, days)
+    families.write_family(result, inp.store(), families.REFERER_STREAK, layers.dates(start, end))
     return families.read_family(spark, inp.store(), families.REFERER_STREAK, start, end)
 
 

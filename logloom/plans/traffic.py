@@ -19,12 +19,12 @@ def _sliced(inp: Inputs, start, end) -> DataFrame:
 def base_metrics_daily(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Hits, users, session length/time, bounce rate and users per country per day; stores the family."""
     inp = Inputs(spark, data_dir)
-    hits = _sliced(inp, start, end)
-    result = traffic.base_metrics(hits, ingest.in_day_range(inp.sessions, start, end))
-    root = inp.store()
-    families.write_family(result, root, families.BASE, inp.spine if start is None and end is None
-                          else ingest.in_day_range(inp.spine, start, end))
-    return families.read_family(spark, root, families.BASE, start, end)
+    if inp.span is None:
+        return traffic.base_metrics(inp.hits, inp.sessions)
+    start, end = inp.between(start, end)
+    result = traffic.base_metrics(inp.hits_between(start, end), inp.sessions_between(start, end))
+    families.write_family(result, inp.store(), families.BASE, layers.dates(start, end))
+    return families.read_family(spark, inp.store(), families.BASE, start, end)
 
 
 BASE_METRICS_DAILY_SQL = with_ctes(SESSIONS_CTE, r"""
@@ -45,12 +45,20 @@ FROM per_day p LEFT JOIN per_sess s USING (day) LEFT JOIN countries c USING (day
 
 
 def top_pages_daily(spark: SparkSession, data_dir: str, start=None, end=None, k: int = 10) -> DataFrame:
-    """The k most hit pages of each day; stores the family."""
+    """The k most hit pages of each day.
+
+    The ten of the daily report are stored for it, replacing the days of the range;
+    lists of another length are only returned.
+    """
     inp = Inputs(spark, data_dir)
-    result = traffic.top_pages(_sliced(inp, start, end), k)
-    root = inp.store()
-    families.write_family(result, root, families.TOP_PAGES, result.select("day"))
-    return families.read_family(spark, root, families.TOP_PAGES, start, end)
+    if inp.span is None:
+        return traffic.top_pages(inp.hits, k)
+    start, end = inp.between(start, end)
+    result = traffic.top_pages(inp.hits_between(start, end), k)
+    if k != 10:
+        return result
+    families.write_family(result, inp.store(), families.TOP_PAGES, layers.dates(start, end))
+    return families.read_family(spark, inp.store(), families.TOP_PAGES, start, end)
 
 
 TOP_PAGES_DAILY_SQL = with_ctes(HITS_CTE, r"""
@@ -68,7 +76,7 @@ def sessions(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFr
         return spark.createDataFrame([], schemas.SESSIONS)
     start = start or inp.span[0]
     end = end or inp.span[1]
-    layers.ensure_hits(spark, inp.root, inp.raw, inp.ranges, start, end, days_per_batch=inp.batch_days)
+    inp.ensure_hits(start, end)
     layers.ensure_sessions(spark, inp.root, start, end, force=layers.dates(start, end))
     return layers.read_sessions(spark, inp.root, start, end)
 

@@ -14,6 +14,7 @@ exactly when that day was processed.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MARKER = "_marker"
+RECORD = "_made-"
 
 
 class MissingDaysError(RuntimeError):
@@ -63,46 +65,79 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def stored_times(spark: SparkSession, path: str) -> dict[dt.date, int]:
-    """When each stored day was last written, in milliseconds (metadata listing only, no data read).
-
-    One job writes all files of a day, so any one of them tells whether the
-    day was written before or after the tables it is built from.
-    """
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+def _day_folders(spark: SparkSession, path: str) -> tuple:
+    """The table's file system, and (day, folder) of every stored day."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(p):
-        return {}
+        return fs, []
+    folders = [s.getPath() for s in fs.listStatus(p) if s.isDirectory() and s.getPath().getName().startswith("day=")]
+    return fs, [(dt.date.fromisoformat(f.getName()[4:]), f) for f in folders]
+
+
+def record(spark: SparkSession, folder: str, name: str) -> None:
+    """Leave an empty file in a folder just written, telling what it was made from."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, RECORD + name)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p).close()
+
+
+def finish(spark: SparkSession, path: str, records: dict[dt.date, tuple[str, str]]) -> None:
+    """Record days just written as finished: what each was made from, and a name for its contents.
+
+    The record is an empty file in the day's folder, written last.  Rewriting the
+    day removes it, so a day whose write was interrupted counts as unfinished.
+    """
+    for day, folder in _day_folders(spark, path)[1]:
+        if day in records:
+            record(spark, str(folder), "-".join(records[day]))
+
+
+def finished(spark: SparkSession, path: str) -> dict[dt.date, tuple[str, str]]:
+    """The finished days: what each was made from, and the name of its contents (metadata listing only)."""
+    fs, folders = _day_folders(spark, path)
     out = {}
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("day="):
-            files = fs.listStatus(status.getPath())
-            if len(files):
-                out[dt.date.fromisoformat(name[4:])] = files[0].getModificationTime()
+    for day, folder in folders:
+        for status in fs.listStatus(folder):
+            name = status.getPath().getName()
+            if name.startswith(RECORD):
+                out[day] = tuple(name.removeprefix(RECORD).split("-"))
     return out
 
 
+def contents(spark: SparkSession, path: str) -> dict[dt.date, str]:
+    """The name of every finished day's contents."""
+    return {day: name for day, (_, name) in finished(spark, path).items()}
+
+
 def stored_days(spark: SparkSession, path: str) -> list[dt.date]:
     """Days with a partition in the table."""
-    return sorted(stored_times(spark, path))
+    return sorted(day for day, _ in _day_folders(spark, path)[1])
+
+
+def origin(inputs: dict[dt.date, str], day: dt.date, history: int = 0) -> str:
+    """A name for what a day is made from: the inputs' contents on that day and on the ``history`` days before it."""
+    names = "|".join(inputs.get(day - dt.timedelta(days=k), "") for k in range(history + 1))
+    return hashlib.sha1(names.encode()).hexdigest()[:20]
 
 
-def outdated(built: dict[dt.date, int], inputs: dict[dt.date, int], days: Iterable[dt.date], history: int = 0) -> list[dt.date]:
-    """The days not built yet, or built before an input of that day or of the ``history`` days before it was written."""
-    def newest(day: dt.date) -> int:
-        return max(inputs.get(day - dt.timedelta(days=k), 0) for k in range(history + 1))
-    return sorted(d for d in set(days) if d not in built or built[d] < newest(d))
+def origins(inputs: dict[dt.date, str], days: Iterable[dt.date], history: int = 0) -> dict[dt.date, tuple[str, str]]:
+    """Records for :func:`finish` of days whose contents follow from their inputs alone."""
+    return {d: (origin(inputs, d, history),) * 2 for d in days}
+
+
+def outdated(spark: SparkSession, path: str, inputs: dict[dt.date, str], days: Iterable[dt.date], history: int = 0) -> list[dt.date]:
+    """The days not finished yet, or made from other inputs than the present ones."""
+    have = finished(spark, path)
+    return sorted(d for d in set(days) if d not in have or have[d][0] != origin(inputs, d, history))
 
 
 def read_days(spark: SparkSession, path: str, schema: T.StructType,
               start: dt.date | None = None, end: dt.date | None = None,
-              fmt: str = "parquet", allow_missing: bool = True) -> DataFrame:
+              fmt: str = "parquet", allow_missing: bool = False) -> DataFrame:
     """Rows of the stored days in [start, end] (partition-pruned), markers removed.
 
-    With ``allow_missing=False`` every day of the range must have been
-    processed, else :class:`MissingDaysError` is raised.
+    Every day of a range given by both ends must have been processed, else
+    :class:`MissingDaysError` is raised; ``allow_missing`` reads what there is.
     """
     if not allow_missing and start is not None and end is not None:
         have = set(stored_days(spark, path))
@@ -124,11 +159,13 @@ def read_days(spark: SparkSession, path: str, schema: T.StructType,
 def export_json(df: DataFrame, path: str, days: Iterable[dt.date] | DataFrame | None = None) -> None:
     """Write one JSON line per row, partitioned by day, replacing the days given.
 
-    Lines hold the row's fields only.  A processed day without rows has one line that marks it as processed.
+    Each processed day also has a blank line, which readers of JSON lines skip, so
+    a day without rows replaces what was there.
     """
-    if days is not None:
-        listed = days.select("day").distinct() if isinstance(days, DataFrame) else df.sparkSession.createDataFrame([(d,) for d in _as_days(days)], "day date")
-        days = listed.join(df.select("day").distinct(), "day", "left_anti")
+    lines = df.select("day", F.to_json(F.struct(*(c for c in df.columns if c != "day"))).alias("value"))
+    if days is None:
+        listed = df.select("day").distinct()
     else:
-        days = df.select("day").limit(0)
-    write_days(df, path, days, fmt="json")
+        listed = days.select("day").distinct() if isinstance(days, DataFrame) else df.sparkSession.createDataFrame([(d,) for d in _as_days(days)], "day date")
+    out = lines.unionByName(listed.select("day", F.lit("").alias("value"))).hint("rebalance", "day")
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").text(path)

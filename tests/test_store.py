@@ -44,11 +44,11 @@ def test_missing_days_are_an_error_unless_allowed(spark):
     ud = spark.createDataFrame([(D, "a", "-", False)], schemas.USER_DAYS)
     store.write_days(ud, path, [D])
     try:
-        store.read_days(spark, path, schemas.USER_DAYS, D - dt.timedelta(days=1), D, allow_missing=False)
+        store.read_days(spark, path, schemas.USER_DAYS, D - dt.timedelta(days=1), D)
         raise AssertionError("expected MissingDaysError")
     except store.MissingDaysError:
         pass
-    assert store.read_days(spark, path, schemas.USER_DAYS, D - dt.timedelta(days=1), D).count() == 1
+    assert store.read_days(spark, path, schemas.USER_DAYS, D - dt.timedelta(days=1), D, allow_missing=True).count() == 1
 
 
 def test_families_are_written_independently(spark):
