@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from logloom.operators import counters
 from logloom.plans.common import Inputs
+from logloom.sources.store import table_exists
 
 # Default period of the registered scan and total: the year the logs cover.
 DEFAULT_YEAR = 2030
@@ -83,6 +84,33 @@ def counter_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_cells(spark, inp.store("counters"), inp.cells)
 
 
+def published_path(root: str) -> str:
+    return f"{root}/published"
+
+
+def publish_daily_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each log day's number of hits as its counter, in place of whatever was stored.
+
+    Returns day, value and previous (the counter before) for every day that has a
+    counter afterwards; days without hits keep theirs.  Published counters are stored
+    by month, and only months with a changed counter are written again.
+    """
+    inp = Inputs(spark, data_dir)
+    before = apply_cells(spark, inp.store("counters"), inp.cells)
+    updates = inp.hits.groupBy("day").agg(F.count(F.lit(1)).alias("value"))
+    after = counters.upsert_counters(before, updates).withColumn("month", F.date_format("day", "yyyy-MM"))
+    path = published_path(inp.store("counters"))
+    if table_exists(spark, path):
+        stored = spark.read.schema("day date, value long, month string").parquet(path)
+        changed = after.join(stored, ["day", "value", "month"], "left_anti").select("month").distinct()
+        after_changed = after.join(changed, "month", "left_semi")
+    else:
+        after_changed = after
+    after_changed.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
+    published = spark.read.schema("day date, value long, month string").parquet(path)
+    return published.join(before.withColumnRenamed("value", "previous"), "day", "left").select("day", "value", "previous")
+
+
 COUNTER_STORE_UPSERT_SQL = r"""
 WITH cur AS (
   SELECT row_key, arg_max(value, (cell_ts, seq_id)) AS value

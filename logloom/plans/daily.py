@@ -180,15 +180,19 @@ def metrics_report(spark: SparkSession, data_dir: str, start=None, end=None) ->
                                   start, end)
 
 
-def stored_profile_results(inp: Inputs) -> DataFrame:
-    """Stored per-day profile results, exporting the days that are missing or were made from other hits."""
-    inp.hits
-    path = profile_results_path(inp.store())
+def ensure_profile_results(inp: Inputs, start: dt.date, end: dt.date) -> None:
+    """Export the profile results of [start, end] that are missing or were made from other hits."""
+    inp.ensure_hits(start - dt.timedelta(days=LIKER_DAYS), end)
     hits = store.contents(inp.spark, layers.hits_path(inp.root))
-    missing = store.outdated(inp.spark, path, hits, layers.dates(*inp.span), LIKER_DAYS)
+    missing = store.outdated(inp.spark, profile_results_path(inp.root), hits, layers.dates(start, end), LIKER_DAYS)
     if missing:
         export_profile_results(inp.spark, inp.root, missing)
-    return store.read_days(inp.spark, path, schemas.PROFILE_RESULTS, fmt="json")
+
+
+def stored_profile_results(inp: Inputs) -> DataFrame:
+    """The profile results of every log day, computing whatever is missing."""
+    ensure_profile_results(inp, *inp.span)
+    return store.read_days(inp.spark, profile_results_path(inp.root), schemas.PROFILE_RESULTS, fmt="json")
 
 
 def profile_report(spark: SparkSession, data_dir: str, profile_ids=None, start=None, end=None) -> DataFrame:
@@ -242,10 +246,12 @@ def lifecycle_state_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     complete snapshot.
     """
     inp = Inputs(spark, data_dir)
-    if inp.span is None:
-        return spark.createDataFrame([], STATE_SCHEMA)
-    first, last = inp.span
-    root = inp.store()
+    return spark.createDataFrame([], STATE_SCHEMA) if inp.span is None else lifecycle_state(inp)
+
+
+def lifecycle_state(inp: Inputs) -> DataFrame:
+    """Bring the stored snapshots up to date; returns the one after the last log day."""
+    spark, root, (first, last) = inp.spark, inp.root, inp.span
     inp.ensure_hits(first, last)
     layers.ensure_user_days(spark, root, first, last)
     path = state_path(root)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logloom import schemas
 from logloom.functions.dates import date_range
-from logloom.operators import likes, profiles, traffic
+from logloom.operators import likes, profiles, ranking, sessions, traffic
 from logloom.plans import families, layers
 from logloom.plans.common import Inputs
 from logloom.plans.duckdb_sql import HITS_CTE, SESSIONS_CTE, SPINE_CTE, with_ctes
@@ -219,3 +219,9 @@ SELECT s.day, coalesce(refs.m, MAP {}::MAP(VARCHAR, BIGINT)) AS session_referers
 FROM spine s LEFT JOIN refs USING (day) LEFT JOIN sp USING (day)
 """
 
+
+
+def profile_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank every profile by how visitors navigate between profiles, over the whole log."""
+    inp = Inputs(spark, data_dir)
+    return ranking.profile_ranks(inp.visits, sessions.transitions(inp.hits))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom import schemas
-from logloom.operators import ingest, sessions as sess_ops, traffic
+from logloom.operators import attribution, ingest, sessions as sess_ops, traffic
 from logloom.plans import families, layers
 from logloom.plans.common import Inputs
 from logloom.plans.duckdb_sql import HITS_CTE, SESSIONS_CTE, with_ctes
@@ -240,3 +240,9 @@ SELECT day, prev_page AS from_page, page AS to_page, count(*) AS transitions,
        count(DISTINCT (ip, session_no)) AS sessions
 FROM ordered WHERE prev_session = session_no GROUP BY ALL
 """
+
+
+def signup_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit every signup of the log to the referring hosts on the visitor's path."""
+    inp = Inputs(spark, data_dir)
+    return attribution.signup_attribution(inp.hits, inp.sessions)
