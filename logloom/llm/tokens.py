@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from logloom.llm.textbatch import WHITE_SPACE, TextSlice, ranges, span_hashes
 
-MOST_CACHED_PIECES = 3_000_000
+MOST_CACHED_PIECES = 1_000_000
 _JOINED_BYTES = 1 << 16
 
 _encoders: dict[str, PieceEncoder] = {}
@@ -34,12 +34,11 @@ def encoder_for(vocabulary: str) -> PieceEncoder:
 
 
 class PieceEncoder:
-    """Encodes slices of texts; special tokens' names in a text are ordinary text."""
+    """Encodes slices of texts; a special token's name in a text becomes that token, as by the library's default."""
 
     def __init__(self, vocabulary: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._tokenizer.encode_special_tokens = True
         size = self._tokenizer.get_vocab_size()
         self.widths = np.array([len(self._tokenizer.id_to_token(i) or "") for i in range(size)], np.int64)
         self._forget()
