@@ -28,7 +28,9 @@ _TIME_PART_MAX = [23, 59, 59, 999_999]
 
 
 def _decode(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(text), text)
+    """Percent-escapes and '+' decoded; a '%' that begins no escape stays as it is."""
+    escaped = F.regexp_replace(text, "%(?![0-9A-Fa-f]{2})", "%25")
+    return F.coalesce(F.try_url_decode(escaped), text)
 
 
 def query_pairs(query: Column) -> Column:

@@ -69,3 +69,8 @@ def test_answers_match_validation_by_brute_force(spark):
         row = v[r.request_id]
         assert row.path == "/api/hw3" and row.status == 200 and row.start_date <= r.day <= row.end_date
         assert r.key == (row.profile_id if r.kind == "profile" else row.user_ip)
+
+
+def test_bad_escape_leaves_the_others_decoded(spark):
+    pairs = spark.createDataFrame([("profile_id=a+b%zzc%20d%",)], "query string").select(api_requests.query_pairs(F.col("query")).alias("p"))
+    assert pairs.first().p[0].v == "a b%zzc d%"
