@@ -63,16 +63,30 @@ def test_components(spark):
     assert found == {i: 1 for i in range(1, 31)} | {i: 40 for i in (40, 41, 50, 60)}
 
 
-def test_repeated_passages(docs):
-    texts = {i: (t or "").split() for i, t in made_up_texts()}
+def without_repeats(texts, window):
+    """Every text without the words of windows that start in a text with a smaller number, too."""
+    texts = {i: (t or "").split() for i, t in texts}
     first = {}
+    for i, w in sorted(texts.items()):
+        for k in range(len(w) - window + 1):
+            first.setdefault(tuple(w[k : k + window]), i)
+    kept = {}
     for i, w in texts.items():
-        for k in range(len(w) - 49):
-            first.setdefault(tuple(w[k : k + 50]), i)
-    found = {r["doc_id"]: r["kept_text"] for r in remove_repeats(docs).collect()}
-    for i, w in texts.items():
-        gone = {k + j for k in range(len(w) - 49) if first[tuple(w[k : k + 50])] < i for j in range(50)}
-        assert found[i] == " ".join(x for k, x in enumerate(w) if k not in gone)
+        gone = {k + j for k in range(len(w) - window + 1) if first[tuple(w[k : k + window])] < i for j in range(window)}
+        kept[i] = " ".join(x for k, x in enumerate(w) if k not in gone)
+    return kept
+
+
+def test_repeated_passages(docs):
+    assert {r["doc_id"]: r["kept_text"] for r in remove_repeats(docs).collect()} == without_repeats(made_up_texts(), 50)
+
+
+@pytest.mark.parametrize("window", [5, 8])
+def test_repeats_among_few_words(spark, window):
+    rng = random.Random(window)
+    texts = [(i, " ".join(rng.choices("abcde", [8, 4, 2, 1, 1], k=rng.randrange(60)))) for i in range(300)] + [(300, "a " * 5000), (301, "a b " * 3000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(5)
+    assert {r["doc_id"]: r["kept_text"] for r in remove_repeats(docs, window).collect()} == without_repeats(texts, window)
 
 
 def test_pipeline_stages(spark, docs, tmp_path):
