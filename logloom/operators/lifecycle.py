@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logloom.functions.pages import SIGNUP_PAGE
+from logloom.functions.pages import SIGNUP_PAGE, referer_host
 
 LOOKBACK_DAYS = 13
 HISTORY_DAYS = 15
@@ -131,6 +131,14 @@ def lifecycle_metrics(ud: DataFrame, spine: DataFrame, lookback: int = LOOKBACK_
     )
 
 
+def conversion_by_host(ud: DataFrame, spine: DataFrame) -> DataFrame:
+    """(day, host, cohort_size, converted, conversion): signup conversion of recent visitors by the host that first sent them."""
+    # Every referer contains the empty text, so the cohort isn't limited to one source.
+    members = cohort_members(ud, spine, source="").withColumn("host", referer_host(F.col("first_referer")))
+    counts = members.groupBy("day", "host").agg(F.count("*").alias("cohort_size"), F.count_if("converted").alias("converted"))
+    return counts.withColumn("conversion", F.col("converted") / F.col("cohort_size"))
+
+
 def signup_by_first_referer(ud: DataFrame) -> DataFrame:
     return ud.groupBy("day", "first_referer").agg(
         F.count(F.lit(1)).alias("users"), F.count_if("signed_up").alias("signed_up"),

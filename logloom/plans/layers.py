@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom import schemas
-from logloom.operators import ingest, lifecycle, sessions
+from logloom.operators import approx, ingest, lifecycle, sessions
 from logloom.sources import store
 
 DAYS_PER_BATCH = 12
@@ -137,3 +137,16 @@ def ensure_sessions(spark: SparkSession, root: str, start: dt.date, end: dt.date
 
 def read_sessions(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     return store.read_days(spark, sessions_path(root), schemas.SESSIONS, start, end, allow_missing=True)
+
+
+def audience_path(root: str) -> str:
+    return f"{root}/audience"
+
+
+def ensure_audience(spark: SparkSession, root: str, start: dt.date, end: dt.date) -> None:
+    """Store one visitor sketch per day; only days whose hits changed are summarised again."""
+    _ensure(spark, root, audience_path(root), approx.daily_audience, start, end, ())
+
+
+def read_audience(spark: SparkSession, root: str) -> DataFrame:
+    return store.read_days(spark, audience_path(root), schemas.AUDIENCE, allow_missing=True)

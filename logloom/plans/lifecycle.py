@@ -128,6 +128,25 @@ FROM lists l JOIN spine USING (day) JOIN ipc USING (ip) GROUP BY ALL
 """
 
 
+def _with_history(inp: Inputs, start: dt.date | None, end: dt.date | None) -> tuple[DataFrame, DataFrame]:
+    """User days that the conversion of [start, end] depends on, and the report days."""
+    if inp.span is None:
+        return inp.user_days, inp.spine
+    start, end = inp.between(start, end)
+    return inp.user_days_between(start - dt.timedelta(days=lifecycle.HISTORY_DAYS), end), date_range(inp.spark, start, end)
+
+
+def signup_conversion_sliding(spark: SparkSession, data_dir: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Three-day signup conversion of social referrals, each arrival day looking back thirteen days of its own."""
+    found = lifecycle.lifecycle_metrics(*_with_history(Inputs(spark, data_dir), start, end), sliding_lookback=True)
+    return found.select("day", "cohort_size", "converted", F.col("facebook_signup_conversion_3").alias("conversion"))
+
+
+def referer_conversion_by_host(spark: SparkSession, data_dir: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Signup conversion of recent visitors per day and referring host."""
+    return lifecycle.conversion_by_host(*_with_history(Inputs(spark, data_dir), start, end))
+
+
 def signup_by_first_referer(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.signup_by_first_referer(Inputs(spark, data_dir).user_days)
 

@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom import schemas
 from logloom.functions.dates import date_range
-from logloom.operators import likes, profiles, ranking, sessions, traffic
+from logloom.operators import likes, profiles, ranking, recommend, sessions, traffic
 from logloom.plans import families, layers
 from logloom.plans.common import Inputs
 from logloom.plans.duckdb_sql import HITS_CTE, SESSIONS_CTE, SPINE_CTE, with_ctes
 from logloom.sources import store
 
 
+JUDGED_DAYS = 7
+
+log = logging.getLogger(__name__)
+
+
 def profile_results_path(root: str) -> str:
     return f"{root}/profile_results"
 
@@ -225,3 +231,23 @@ def profile_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every profile by how visitors navigate between profiles, over the whole log."""
     inp = Inputs(spark, data_dir)
     return ranking.profile_ranks(inp.visits, sessions.transitions(inp.hits))
+
+
+def profile_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten profiles for every visitor, learned from all visits but the last week's.
+
+    The last seven log days judge the suggestions: how many of the visitors who then
+    tried a new profile found one among their ten is logged, beside the rate reached
+    by suggesting the most visited profiles to everyone.
+    """
+    inp = Inputs(spark, data_dir)
+    if inp.span is None:
+        return recommend.recommend_profiles(inp.visits)
+    last = inp.span[1] - dt.timedelta(days=JUDGED_DAYS)
+    history, later = inp.visits.where(F.col("day") <= last), inp.visits.where(F.col("day") > last)
+    suggested = recommend.recommend_profiles(history).checkpoint()
+    visited = history.select("ip", "profile_id").distinct()
+    plain = recommend.popular_unvisited(visited, recommend.popular_profiles(visited))
+    reached, usual = (recommend.hit_rate(rows, history, later).first() for rows in (suggested, plain))
+    log.warning("Profile suggestions: hit rate %s among %s visitors, %s with the most visited profiles", reached.hit_rate, reached.visitors, usual.hit_rate)
+    return suggested

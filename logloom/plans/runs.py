@@ -30,6 +30,8 @@ def run_everything(inp: Inputs, start: dt.date, end: dt.date) -> None:
     """Bring every stored result of [start, end] up to date, reading only these days and the history they need."""
     daily.run_days(inp, start, end)
     daily.ensure_profile_results(inp, start, end)
+    if store.table_exists(inp.spark, layers.audience_path(inp.root)):
+        layers.ensure_audience(inp.spark, inp.root, start, end)
 
 
 def date_range_run(spark: SparkSession, data_dir: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:

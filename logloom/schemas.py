@@ -74,6 +74,11 @@ USER_DAYS = T.StructType([
     T.StructField("signed_up", T.BooleanType()),
 ])
 
+AUDIENCE = T.StructType([
+    T.StructField("day", T.DateType()),
+    T.StructField("visitors", T.BinaryType()),
+])
+
 PROFILE_RESULTS = T.StructType([
     T.StructField("day", T.DateType()),
     T.StructField("kind", T.StringType()),
