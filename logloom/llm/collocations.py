@@ -96,6 +96,31 @@ def frequent_phrases(docs: DataFrame, n_words: int, lengths: tuple[int, ...], le
     return frequent_hashes(docs, found, len(lengths) * n_words, shorter.bits, least)
 
 
+def spelled_phrases(texts: pa.Array, langs: np.ndarray, lang_hashes: np.ndarray, short: HashFilter, long: HashFilter) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Each distinct phrase of a batch that passes the filters, with its hash and the number of its language.
+
+    Of every slice, only what no earlier one had is kept.  So memory follows the
+    distinct phrases and not the length of the texts.
+    """
+    seen, phrases, hashes, spoken = np.zeros(0, np.uint64), [], [], []
+    for part in slices(texts, COUNTED_BYTES):
+        pieces, some = Pieces(part, langs), []
+        for n in range(1, MOST_WORDS + 1):
+            at, found = _possible(pieces, lang_hashes, short, n)
+            good = (short if n <= 2 else long).passes(found)
+            some.append((found[good], at[good], at[good] + n - 1))
+        found, starts, ends = (np.concatenate(x) for x in zip(*some, strict=True))
+        found, first = np.unique(found, return_index=True)
+        new = ~np.isin(found, seen, assume_unique=True)
+        found, starts, ends = found[new], starts[first[new]], ends[first[new]]
+        seen = np.sort(np.concatenate([seen, found]), kind="stable")
+        lower = _LOWER[part.data].tobytes()
+        phrases += [b" ".join(lower[a:b].split()) for a, b in zip(pieces.words.starts[starts].tolist(), pieces.words.ends[ends].tolist(), strict=True)]
+        hashes.append(found)
+        spoken.append(pieces.langs[starts])
+    return phrases, np.concatenate(hashes), np.concatenate(spoken)
+
+
 def candidate_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     """Phrases of up to four words that may occur ``least`` times in their language: lang, phrase.
 
@@ -112,22 +137,10 @@ def candidate_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
         """Each batch names its candidates once, packed by language and part."""
         for batch in batches(found):
             langs, names, lang_hashes = _languages(batch.column(0))
-            texts, some = [], []
-            for part in slices(batch.column(1), COUNTED_BYTES):
-                pieces = Pieces(part, langs)
-                for n in range(1, MOST_WORDS + 1):
-                    at, hashes = _possible(pieces, lang_hashes, short, n)
-                    good = (short if n <= 2 else long).passes(hashes)
-                    hashes, first = np.unique(hashes[good], return_index=True)
-                    at = at[good][first]
-                    some.append((hashes, np.full(len(at), len(texts)), pieces.words.starts[at], pieces.words.ends[at + n - 1], pieces.langs[at]))
-                texts.append(part)
-            hashes, text, starts, ends, spoken = (np.concatenate(x) for x in zip(*some, strict=True))
-            hashes, first = np.unique(hashes, return_index=True)
-            group = spoken[first].astype(np.int64) * parts + (hashes % np.uint64(parts)).astype(np.int64)
+            phrases, hashes, spoken = spelled_phrases(batch.column(1), langs, lang_hashes, short, long)
+            group = spoken.astype(np.int64) * parts + (hashes % np.uint64(parts)).astype(np.int64)
             order = np.argsort(group, kind="stable")
-            first, group = first[order], group[order]
-            phrases = [b" ".join(_LOWER[texts[t].data[a:b]].tobytes().split()) for t, a, b in zip(text[first].tolist(), starts[first].tolist(), ends[first].tolist(), strict=True)]
+            group, phrases = group[order], [phrases[i] for i in order.tolist()]
             edges = np.flatnonzero(np.diff(group, prepend=-1, append=-1)) if len(group) else np.zeros(1, np.int64)
             packed = [b"\n".join(sorted(phrases[a:b])) for a, b in zip(edges, edges[1:], strict=False)]
             group = [*group[edges[:-1]].tolist(), *(i * parts for i in range(len(names)))]

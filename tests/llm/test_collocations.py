@@ -2,13 +2,16 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from logloom.llm.collocations import collocations
+from logloom.llm.collocations import collocations, spelled_phrases
 from logloom.llm.double_array import DoubleArrayTrie
+from logloom.llm.hash_filter import HashFilter
 
 
 def made_up_docs() -> list[tuple]:
@@ -54,6 +57,22 @@ def test_collocations(spark, per_trie):
     assert len(found) > 50
 
 
+def test_memory_follows_distinct_phrases():
+    rng = random.Random(6)
+    text = " ".join(rng.choices([f"w{i}" for i in range(300)], k=20_000)).encode()
+    everything, peaks = HashFilter(20), []
+    for copies in (40, 400):
+        texts = pa.array([text] * copies, pa.binary())
+        tracemalloc.start()
+        phrases, hashes, _ = spelled_phrases(texts, np.zeros(copies, np.int32), np.ones(1, np.uint64), everything, everything)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        w = text.split()
+        assert len(phrases) == len(set(hashes.tolist()))
+        assert set(phrases) == {b" ".join(w[k : k + n]) for n in range(1, 5) for k in range(len(w) - n + 1)}
+    assert peaks[1] < 1.5 * peaks[0]
+
+
 def test_no_documents(spark):
     assert collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
 
