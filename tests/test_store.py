@@ -111,3 +111,11 @@ def test_metrics_report_spans_requested_dates(spark):
         sorted(r.day for r in rows) == [D - dt.timedelta(days=1), D, D + dt.timedelta(days=1)]
     assert sum(1 for r in rows if r.total_hits is None) == 2
     assert reports.metrics_report(stored, D, D - dt.timedelta(days=1)).count() == 0
+
+
+def test_exported_json_takes_a_fraction_of_its_text(spark, tmp_path):
+    counts = spark.range(2000).select(F.lit(D).alias("day"), F.concat(F.lit("id"), "id").alias("key"), F.array_repeat(F.lit(0).cast("long"), 24).alias("counts"))
+    store.export_json(counts, str(tmp_path / "export"), [D])
+    assert sum(f.stat().st_size for f in (tmp_path / "export").rglob("part-*")) < 2000 * 24
+    read = store.read_days(spark, str(tmp_path / "export"), counts.schema, fmt="json")
+    assert sorted(map(tuple, read.collect())) == sorted(map(tuple, counts.collect()))
