@@ -5,6 +5,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from logloom.llm import jaccard
 from logloom.llm.components import connected_components
 from logloom.llm.jaccard import Similarity, similar_groups
 from logloom.llm.substrings import remove_repeats
@@ -57,6 +58,23 @@ def test_similar_groups(docs, similarity):
     assert found == linked(made_up_texts(), similarity.words, similarity.of_hundred)
 
 
+@pytest.mark.parametrize("block", [1024, 7])
+def test_link_counts(spark, monkeypatch, block):
+    """Every link counts, also within a dense group of near copies; copies of one text count once."""
+    monkeypatch.setattr(jaccard, "BLOCK_NODES", block)
+    rng = random.Random(9)
+    words = [f"w{i}" for i in range(5000)]
+    base = rng.choices(words, k=100)
+    texts = [" ".join(rng.choice(words) if rng.random() < 0.015 else w for w in base) for _ in range(60)]
+    texts += texts[:3] + [" ".join(rng.choices(words, k=50)) for _ in range(5)]
+    sets = [frozenset(zip(*(t.split()[k:] for k in range(4)), strict=False)) for t in texts]
+    expected = {i: sum(100 * len(x & y) >= 85 * len(x | y) for y in set(sets) - {x}) for i, x in enumerate(sets)}
+    found = similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3), Similarity(4, 85)).collect()
+    assert {r["doc_id"]: r["n_links"] for r in found} == expected
+    assert sum(expected.values()) > 200
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == linked(list(enumerate(texts)), 4, 85)
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(1, 30)] + [(50, 40), (40, 41), (7, 7), (60, 50)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
