@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Write one micro-batch's rows under ``batch_id=<id>`` (replays overwrite, never append)."""
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = (), tables_by: tuple[str, ...] = ()) -> None:
+    """Write one micro-batch's rows under ``batch_id=<id>`` (replays overwrite, never append).
+
+    ``tables_by`` are columns whose values tell apart tables written at once, each in a folder of its own.
+    """
     out = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id", *partition_by).parquet(path))
+        .partitionBy(*tables_by, "batch_id", *partition_by).parquet(path))
 
 
 def run_until_caught_up(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str,

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from logloom import schemas
 from logloom.operators import ingest, sessions
-from logloom.sources import tables
+from logloom.plans import layers
+from logloom.plans.common import Inputs
+from logloom.plans.ingest import ingest_access_logs
+from logloom.sources import store, tables
 from logloom.streaming import jobs
 
 # Made-up log lines of two days; documentation-range addresses only.
@@ -88,3 +91,27 @@ def test_sessions_of_separate_portions_join_into_whole_ones(spark):
 def test_open_sessions_need_no_state_in_python_workers(spark, sf_small):
     jobs.stream_sessions(spark, sf_small)
     assert not glob.glob(os.path.join(jobs._root(spark, sf_small), "_checkpoints", "*", "state"))
+
+
+def test_log_lines_are_stored_in_one_pass_without_caching_them(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a cached piece of the log is as large as the file split it comes from")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", refuse)
+    folder = tempfile.mkdtemp(prefix="logloom-stream-")
+    pq.write_table(RANGES, os.path.join(folder, "ip_ranges.parquet"))
+    _write(folder, "access_log.parquet", LINES)
+    streamed = jobs.stream_ingest_access_logs(spark, folder)
+    stored = ingest_access_logs(spark, folder)
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, stored.collect()))
+    assert stored.count() == 7
+    root = Inputs(spark, folder).root
+    rejected = store.read_days(spark, layers.rejected_path(root), schemas.REJECTED, allow_missing=True)
+    assert [tuple(r) for r in rejected.collect()] == [(dt.date(2024, 1, 20), "garbage line", "malformed")]
+
+
+def test_stream_of_a_log_without_hits(spark):
+    folder = tempfile.mkdtemp(prefix="logloom-stream-")
+    pq.write_table(RANGES, os.path.join(folder, "ip_ranges.parquet"))
+    _write(folder, "access_log.parquet", [LINES[5]])
+    assert jobs.stream_ingest_access_logs(spark, folder).collect() == []
