@@ -37,17 +37,16 @@ def profile_results(hits: DataFrame, spine: DataFrame) -> DataFrame:
     hours = profiles.profile_hours(v)
     none_names = F.lit(None).cast("array<string>")
     none_counts = F.lit(None).cast("array<bigint>")
-    hits_rows = hours.select("day", F.lit("hits").alias("kind"), F.col("profile_id").alias("key"),
-                             F.col("hits").alias("counts"), none_names.alias("names"))
-    users_rows = hours.select("day", F.lit("users").alias("kind"), F.col("profile_id").alias("key"),
-                              F.col("users").alias("counts"), none_names.alias("names"))
+    both = F.array(*(F.struct(F.lit(kind).alias("kind"), F.col("profile_id").alias("key"), F.col(kind).alias("counts"))
+                     for kind in ("hits", "users")))
+    hour_rows = hours.select("day", F.inline(both)).withColumn("names", none_names)
     top_rows = profiles.ranked_profiles(v, "day", "ip").select(
         "day", F.lit("top").alias("kind"), F.col("ip").alias("key"), none_counts.alias("counts"),
         F.col("profiles").alias("names"))
     like_rows = likes.last_likers(hits, spine).select(
         "day", F.lit("likes").alias("kind"), F.col("profile_id").alias("key"), none_counts.alias("counts"),
         F.col("ips").alias("names"))
-    return hits_rows.unionByName(users_rows).unionByName(top_rows).unionByName(like_rows)
+    return hour_rows.unionByName(top_rows).unionByName(like_rows)
 
 
 def export_profile_results(spark: SparkSession, root: str, days: list[dt.date]) -> None:

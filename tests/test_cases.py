@@ -202,6 +202,13 @@ LIKE_ROWS = [
 ]
 
 
+def test_profile_hours_shuffle_visits_once(spark):
+    visits = spark.createDataFrame([], "day date, profile_id string, hour int, ip string")
+    plan = profiles.profile_hours(visits.union(spark.range(9).selectExpr("date'2024-01-20'", "'id1'", "1", "string(id)")))
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert text.count("Exchange ") == 1
+
+
 def test_like_streak_and_last_likers(spark):
     hits = spark.createDataFrame(
         [(D - dt.timedelta(days=b), ip, MIDNIGHT - b * 86400 + 10, p, "-", "X") for b, ip, p in LIKE_ROWS],
